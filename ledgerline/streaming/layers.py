@@ -38,6 +38,9 @@ LATENESS = "60 minutes"
 WINDOW = "60 minutes"
 MAX_FILES_PER_BATCH = 3
 
+# No text reads as null: an empty field is null and a quoted "" stays empty text.
+NO_NULL_TEXT = "\u0000"
+
 AUDIT_SCHEMA = "query_id STRING, sink_version BIGINT, source_position STRING, tag STRING, row_count BIGINT"
 
 
@@ -159,7 +162,8 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files: int = MAX_F
 
     The schema is fixed (15 string fields); the header is checked against it
     by name, so a file with swapped columns fails instead of swapping values.
-    Lines that do not fit keep their raw text in ``_rescued_data``.
+    Lines that do not fit keep their raw text in ``_rescued_data``. An empty
+    field reads as null and a quoted empty field as empty text.
     """
     schema = StructType(list(schemas.LANDING_CSV_SCHEMA.fields) + [StructField(schemas.RESCUED, StringType())])
     return (
@@ -169,6 +173,7 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files: int = MAX_F
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", schemas.RESCUED)
         .option("escape", '"')
+        .option("nullValue", NO_NULL_TEXT)
         .option("maxFilesPerTrigger", max_files)
         .csv(landing_dir)
         .withColumn("source_file", F.col("_metadata.file_name"))

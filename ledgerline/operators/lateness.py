@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import hour_start, unix_hours
-from ledgerline.operators.counts import latest_time
 from ledgerline.operators.ranking import global_row_number
 
 
@@ -64,9 +63,11 @@ def window_live_reconcile(timed: DataFrame) -> DataFrame:
     counts = flagged.groupBy("customer_id", hour_start("event_time").alias("start_time")).agg(
         F.count(F.lit(1)).alias("live_count"),
         F.count_if(~F.col("late")).alias("window_count"),
+        F.max("event_time").alias("_latest"),
     )
-    closed = (F.col("start_time") + _minutes(60)) <= (latest_time(timed) - _minutes(60))
-    return counts.where(closed & (F.col("live_count") != F.col("window_count")))
+    latest = counts.agg(F.max("_latest")).scalar()
+    closed = (F.col("start_time") + _minutes(60)) <= (latest - _minutes(60))
+    return counts.where(closed & (F.col("live_count") != F.col("window_count"))).drop("_latest")
 
 
 def _levels_needed(n: Column) -> Column:

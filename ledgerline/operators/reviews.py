@@ -59,46 +59,49 @@ def fit_threshold(labelled: DataFrame) -> DataFrame:
     """The count threshold with the best F1 against the verdicts (ties to the smallest).
 
     Predict fraud when ``no_of_txn > t``, for every t from 0 to the largest
-    count. The verdicts are reduced to a histogram per count first (its size
-    is the largest hourly count), and every threshold's confusion counts come
-    from running sums over that histogram; no verdict is paired with a threshold.
+    count. The verdicts are read once and reduced to a histogram per count
+    (its size is the largest hourly count, not the number of verdicts); every
+    threshold's confusion counts come from running sums over that histogram,
+    so no verdict is ever paired with a threshold.
     """
-    frauds = labelled.agg(F.count_if("is_fraud")).scalar()
-    legits = labelled.agg(F.count_if(~F.col("is_fraud"))).scalar()
-    largest = labelled.agg(F.max("no_of_txn")).scalar()
     hist = labelled.groupBy(F.col("no_of_txn").alias("t")).agg(
         F.count_if("is_fraud").alias("f"), F.count_if(~F.col("is_fraud")).alias("l")
     )
-    every_t = hist.sparkSession.range(1).select(
-        F.explode(F.sequence(F.lit(0).cast("long"), largest.cast("long"))).alias("t")
+    every_t = hist.agg(F.max("t").alias("_m")).select(
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_m"))).alias("t")
     ).select("t", F.lit(0).cast("long").alias("f"), F.lit(0).cast("long").alias("l"))
+    by_t = hist.unionByName(every_t).groupBy("t").agg(F.sum("f").alias("f"), F.sum("l").alias("l"))
     upto = Window.orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    curve = (
-        hist.unionByName(every_t)
-        .groupBy("t").agg(F.sum("f").alias("f"), F.sum("l").alias("l"))
-        .select("t", F.sum("f").over(upto).alias("le_f"), F.sum("l").over(upto).alias("le_l"))
-        .where(F.col("t") <= largest)
-        .select(
-            "t",
-            (frauds - F.col("le_f")).alias("tp"),
-            (legits - F.col("le_l")).alias("fp"),
-            F.col("le_f").alias("fn"),
-        )
+    whole = Window.orderBy("t").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    curve = by_t.select(
+        "t",
+        F.sum("f").over(upto).alias("le_f"),
+        F.sum("l").over(upto).alias("le_l"),
+        F.sum("f").over(whole).alias("frauds"),
+        F.sum("l").over(whole).alias("legits"),
+    ).select(
+        "t", "frauds", "legits",
+        (F.col("frauds") - F.col("le_f")).alias("tp"),
+        (F.col("legits") - F.col("le_l")).alias("fp"),
+        F.col("le_f").alias("fn"),
     )
-    f1 = _ratio(2.0 * F.col("tp"), 2 * F.col("tp") + F.col("fp") + F.col("fn"))
     scored = curve.select(
-        "t", f1.alias("f1"),
+        "t", "frauds", "legits",
+        _ratio(2.0 * F.col("tp"), 2 * F.col("tp") + F.col("fp") + F.col("fn")).alias("f1"),
         _ratio(F.col("tp").cast("double"), F.col("tp") + F.col("fp")).alias("precision"),
         _ratio(F.col("tp").cast("double"), F.col("tp") + F.col("fn")).alias("recall"),
     )
-    best = scored.where(F.col("f1").isNotNull()).agg(
-        F.max_by(F.struct("t", "f1", "precision", "recall"), F.struct("f1", -F.col("t"))).alias("b")
+    # One global aggregate always yields one row, also for no verdicts at all.
+    best = scored.agg(
+        F.max_by(F.struct("t", "f1", "precision", "recall"), F.struct("f1", -F.col("t"))).alias("b"),
+        F.max("frauds").alias("frauds"),
+        F.max(F.col("frauds") + F.col("legits")).alias("labelled"),
     )
-
-    def pick(field: str):
-        return F.when(frauds > 0, best.select(F.col(f"b.{field}")).scalar())
-
-    return labelled.agg(F.count(F.lit(1)).alias("labelled")).select(
-        pick("t").alias("threshold"), pick("f1").alias("f1"), pick("precision").alias("precision"),
-        pick("recall").alias("recall"), "labelled",
+    has_fraud = F.coalesce(F.col("frauds"), F.lit(0)) > 0
+    return best.select(
+        F.when(has_fraud, F.col("b.t")).alias("threshold"),
+        F.when(has_fraud, F.col("b.f1")).alias("f1"),
+        F.when(has_fraud, F.col("b.precision")).alias("precision"),
+        F.when(has_fraud, F.col("b.recall")).alias("recall"),
+        F.coalesce(F.col("labelled"), F.lit(0)).cast("long").alias("labelled"),
     )

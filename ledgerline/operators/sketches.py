@@ -54,7 +54,8 @@ def heavy_customers(silver: DataFrame, share: float = 0.01) -> DataFrame:
     sketch; ``est_count`` therefore has no error.
     """
     per_customer = silver.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
-    total = silver.agg(F.count(F.lit(1))).scalar()
+    # The total is summed from the per-customer counts, reusing their shuffle.
+    total = per_customer.agg(F.sum("n")).scalar()
     return per_customer.where(F.col("n") >= F.lit(share) * total).select(
         "customer_id", F.col("n").cast("double").alias("est_count")
     )

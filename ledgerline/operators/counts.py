@@ -68,18 +68,16 @@ def closed_windows(windows: DataFrame, latest: Column, lateness_minutes: int = 6
 def window_flags(silver: DataFrame, threshold: int) -> DataFrame:
     """Closed 60-minute windows in which a customer's count exceeds the threshold.
 
-    The latest event time is taken from the per-window maxima, so the scalar
-    subquery reuses the aggregate's shuffle instead of scanning the input again.
+    The latest event time is a scalar subquery over the input (one column,
+    no shuffle); the closed-window condition is on a grouping key, so Spark
+    applies it before the aggregation.
     """
     if threshold < 0:
         raise ValueError("threshold must be non-negative")
-    windows = (
-        silver.groupBy(F.window("event_time", WINDOW), "customer_id")
-        .agg(F.count(F.lit(1)).alias("no_of_txn"), F.max("event_time").alias("_latest"))
-        .select(F.col("window.start").alias("start_time"), "customer_id", "no_of_txn", "_latest")
+    timed = silver.where(F.col("event_time").isNotNull())
+    return closed_windows(tumbling_counts(timed), latest_time(timed)).where(
+        F.col("no_of_txn") > F.lit(threshold)
     )
-    latest = windows.agg(F.max("_latest")).scalar()
-    return closed_windows(windows, latest).where(F.col("no_of_txn") > F.lit(threshold)).drop("_latest")
 
 
 def overdraft_hours(silver: DataFrame) -> DataFrame:

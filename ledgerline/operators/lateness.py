@@ -63,11 +63,10 @@ def window_live_reconcile(timed: DataFrame) -> DataFrame:
     counts = flagged.groupBy("customer_id", hour_start("event_time").alias("start_time")).agg(
         F.count(F.lit(1)).alias("live_count"),
         F.count_if(~F.col("late")).alias("window_count"),
-        F.max("event_time").alias("_latest"),
     )
-    latest = counts.agg(F.max("_latest")).scalar()
+    latest = timed.agg(F.max("event_time")).scalar()
     closed = (F.col("start_time") + _minutes(60)) <= (latest - _minutes(60))
-    return counts.where(closed & (F.col("live_count") != F.col("window_count"))).drop("_latest")
+    return counts.where(closed & (F.col("live_count") != F.col("window_count")))
 
 
 def _levels_needed(n: Column) -> Column:

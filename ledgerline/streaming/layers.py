@@ -46,10 +46,14 @@ AUDIT_SCHEMA = "query_id STRING, sink_version BIGINT, source_position STRING, ta
 
 @dataclass(frozen=True)
 class Trigger:
-    """How a run ends: ``continuous`` keeps polling; ``catch_up`` processes what is pending, then stops."""
+    """How a run ends: ``continuous`` keeps polling; ``catch_up`` processes what is pending, then stops.
+
+    A continuous run starts the next batch as soon as the last one ends
+    (Spark's default trigger); set ``interval`` to batch on a fixed clock.
+    """
 
     kind: str = "catch_up"
-    interval: str = "1 second"
+    interval: str = "0 seconds"
 
     def apply(self, writer):
         if self.kind == "catch_up":

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     DoubleType,
     LongType,
     StringType,
@@ -72,6 +73,15 @@ GOLD_WINDOW_SCHEMA = StructType(
     ]
 )
 
+QUARANTINE_SCHEMA = StructType(
+    [
+        StructField("source_file", StringType()),
+        StructField("id", StringType()),
+        StructField("customer_id", StringType()),
+        StructField("reasons", ArrayType(StringType())),
+    ]
+)
+
 ALERT_SCHEMA = StructType(
     [StructField("customer_id", StringType()), StructField("event_hour", StringType())]
 )

@@ -27,7 +27,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerline import schemas
 from ledgerline.functions import hour_label
-from ledgerline.operators.cleanse import silver_cleanse
+from ledgerline.operators.cleanse import quarantine_bad_rows, silver_cleanse
 from ledgerline.operators.counts import hourly_txn_counts
 from ledgerline.operators.upsert import additive_upsert
 from ledgerline.streaming.site import Site
@@ -209,14 +209,26 @@ def start_bronze(spark: SparkSession, site: Site, trigger: Trigger = CATCH_UP,
 
 
 def start_silver(spark: SparkSession, site: Site, trigger: Trigger = CATCH_UP,
-                 after_version: int | None = None) -> StreamingQuery:
-    """Clean bronze into silver, one version per batch; same code for continuous and catch-up runs."""
+                 after_version: int | None = None, quarantine: bool = True) -> StreamingQuery:
+    """Clean bronze into silver, one version per batch; same code for continuous and catch-up runs.
+
+    With ``quarantine``, each batch also writes its rows with problems (missing
+    keys, unreadable time, amount or balances) to the quarantine table under
+    the same version. Rows whose only problems are unreadable values still
+    reach silver; the quarantine is a record next to it.
+    """
     stream = site.stream_name("silver")
     site.declare_tables(spark)
     source = site.table(spark, "bronze_txn").read_stream(after=after_version)
     sink = site.table(spark, "silver_txn")
-    handle = _versioned_sink(spark, site, stream, sink, lambda b, v: silver_cleanse(b.drop("version")),
-                             _max_version_position)
+    held = site.table(spark, "quarantine_txn")
+
+    def build(batch: DataFrame, version: int) -> DataFrame:
+        if quarantine:
+            held.commit(quarantine_bad_rows(batch), version)
+        return silver_cleanse(batch.drop("version"))
+
+    handle = _versioned_sink(spark, site, stream, sink, build, _max_version_position)
     return _start(source.writeStream.foreachBatch(handle), trigger, stream, site.checkpoint(stream))
 
 
@@ -228,6 +240,23 @@ def current_live_counts(gold: DataFrame) -> DataFrame:
     return gold.groupBy("customer_id", "event_hour").agg(F.max_by("no_of_txn", "version").alias("no_of_txn"))
 
 
+def compact_live_gold(spark: SparkSession, site: Site, version: int | None = None) -> int | None:
+    """Write a snapshot of live gold's current totals as of ``version`` (default: the latest).
+
+    Later batches and readers start from the newest snapshot instead of
+    every version since the table began, so the cost of a batch stops
+    growing with the table's history. Versions stay in place, so a copy to a
+    standby needs no snapshot. Returns the version snapshotted, or None.
+    """
+    gold = site.table(spark, "gold_txn_live")
+    target = gold.latest_version(default=0) if version is None else version
+    if target == 0:
+        return None
+    totals = current_live_counts(gold.read_from_snapshot(before=target + 1))
+    gold.write_snapshot(totals, target)
+    return target
+
+
 def start_live_gold(spark: SparkSession, site: Site, trigger: Trigger = CATCH_UP,
                     after_version: int | None = None) -> StreamingQuery:
     """Add each silver batch's hourly counts into live gold.
@@ -246,7 +275,7 @@ def start_live_gold(spark: SparkSession, site: Site, trigger: Trigger = CATCH_UP
     def build(batch: DataFrame, version: int) -> DataFrame:
         counts = hourly_txn_counts(batch)
         keys = counts.select("customer_id", "event_hour")
-        before = gold.read().where(F.col("version") < F.lit(version))
+        before = gold.read_from_snapshot(before=version)
         stored = current_live_counts(
             before.join(keys, [before.customer_id.eqNullSafe(keys.customer_id),
                                before.event_hour.eqNullSafe(keys.event_hour)], "left_semi")

@@ -30,6 +30,7 @@ TABLE_SCHEMAS = {
     "gold_txn_live": schemas.GOLD_LIVE_SCHEMA,
     "gold_txn_window": schemas.GOLD_WINDOW_SCHEMA,
     "fraud_alerts": schemas.ALERT_SCHEMA,
+    "quarantine_txn": schemas.QUARANTINE_SCHEMA,
 }
 
 

@@ -149,6 +149,47 @@ class VersionedTable:
         self.fs.delete(staging)
         return done
 
+    # -- snapshots ---------------------------------------------------------------
+
+    def snapshot_path(self, version: int) -> str:
+        return f"{self.path}/_snapshots/version={version}"
+
+    def snapshots(self) -> list[int]:
+        """Versions that have a snapshot (a compacted copy of the table as of that version)."""
+        found = []
+        for name in self.fs.list_names(f"{self.path}/_snapshots"):
+            m = _VERSION_DIR.match(name)
+            if m:
+                found.append(int(m.group(1)))
+        return sorted(found)
+
+    def write_snapshot(self, rows: DataFrame, version: int) -> bool:
+        """Publish ``rows`` as the snapshot of ``version`` (once; an existing snapshot is kept)."""
+        if self.fs.exists(self.snapshot_path(version)):
+            return False
+        staging = f"{self.path}/_staging/snapshot-{version}-{uuid.uuid4().hex}"
+        rows.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(staging)
+        self.fs.mkdirs(f"{self.path}/_snapshots")
+        if self.fs.rename(staging, self.snapshot_path(version)):
+            return True
+        self.fs.delete(staging)
+        return False
+
+    def read_from_snapshot(self, before: int | None = None) -> DataFrame:
+        """The rows needed to know the table as of ``before - 1`` (or now): the latest snapshot
+        below that bound, tagged with its version, plus every version after it."""
+        snaps = [v for v in self.snapshots() if before is None or v < before]
+        versions = self.read()
+        if before is not None:
+            versions = versions.where(F.col("version") < F.lit(before))
+        if not snaps:
+            return versions
+        base = snaps[-1]
+        snap = self.spark.read.schema(self.schema).parquet(self.snapshot_path(base)).withColumn(
+            "version", F.lit(base).cast("long")
+        )
+        return snap.unionByName(versions.where(F.col("version") > F.lit(base)))
+
     # -- reads -----------------------------------------------------------------
 
     def read(self, upto: int | None = None) -> DataFrame:

@@ -315,6 +315,45 @@ def trailing_hour_flags(spark: SparkSession, tables_dir: str, threshold: int = F
     return trailing.trailing_hour_flags(trailing.trailing_counts(rows), threshold)
 
 
+BURST_MINUTES = 20
+BURST_SIZE = 3
+
+SHORT_BURST_FLAGS_SQL = f"""
+WITH {TIMED},
+c AS (
+  SELECT customer_id, ts,
+         count(*) OVER (PARTITION BY customer_id ORDER BY epoch_us(ts)
+                        RANGE BETWEEN {BURST_MINUTES * 60_000_000 - 1} PRECEDING AND CURRENT ROW) AS n
+  FROM timed
+)
+SELECT customer_id, count(*) AS burst_rows, max(n) AS max_in_window, min(ts) AS first_burst_at
+FROM c WHERE n >= {BURST_SIZE} GROUP BY customer_id
+"""
+
+
+def short_burst_flags(
+    spark: SparkSession, tables_dir: str, minutes: int = BURST_MINUTES, size: int = BURST_SIZE
+) -> DataFrame:
+    """Customers with bursts: transactions that complete at least ``size`` transactions of the
+    same customer within ``minutes`` (ending at the transaction, inclusive), wherever clock hours fall.
+
+    Per customer: how many such transactions, the most transactions in one such span, and the
+    first burst time. Uses the same slot-split trailing count as the one-hour signal.
+    """
+    _prepare(spark)
+    rows = timed_rows(spark, tables_dir).select("customer_id", "event_time")
+    counted = trailing.trailing_counts(rows, width_seconds=minutes * 60, slot_seconds=60)
+    return (
+        counted.where(F.col("trailing_count") >= F.lit(size))
+        .groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("burst_rows"),
+            F.max("trailing_count").alias("max_in_window"),
+            F.min("event_time").alias("first_burst_at"),
+        )
+    )
+
+
 # -- lateness -------------------------------------------------------------------
 
 _ARRIVAL_MARKS = f"""{TIMED},

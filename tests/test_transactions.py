@@ -24,6 +24,7 @@ CASES = [
     (tx.cross_border_counts, tx.CROSS_BORDER_COUNTS_SQL),
     (tx.trailing_hour_counts, tx.TRAILING_HOUR_COUNTS_SQL),
     (tx.trailing_hour_flags, tx.TRAILING_HOUR_FLAGS_SQL),
+    (tx.short_burst_flags, tx.SHORT_BURST_FLAGS_SQL),
     (tx.watermark_late_rows, tx.WATERMARK_LATE_ROWS_SQL),
     (tx.window_live_reconcile, tx.WINDOW_LIVE_RECONCILE_SQL),
     (tx.landing_files_out_of_order, tx.LANDING_FILES_OUT_OF_ORDER_SQL),

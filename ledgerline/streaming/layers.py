@@ -275,7 +275,14 @@ def start_live_gold(spark: SparkSession, site: Site, trigger: Trigger = CATCH_UP
     def build(batch: DataFrame, version: int) -> DataFrame:
         counts = hourly_txn_counts(batch)
         keys = counts.select("customer_id", "event_hour")
-        before = gold.read_from_snapshot(before=version)
+        # The hours a batch touches are bounded by the time span; reading only their
+        # folders keeps each batch's cost independent of the size of live gold.
+        hours = [r[0] for r in keys.select("event_hour").distinct().collect()]
+        known = [h for h in hours if h is not None]
+        in_hours = F.col("event_hour").isin(known) if known else F.lit(False)
+        if len(known) < len(hours):
+            in_hours = in_hours | F.col("event_hour").isNull()
+        before = gold.read_from_snapshot(before=version).where(in_hours)
         stored = current_live_counts(
             before.join(keys, [before.customer_id.eqNullSafe(keys.customer_id),
                                before.event_hour.eqNullSafe(keys.event_hour)], "left_semi")

@@ -33,6 +33,9 @@ TABLE_SCHEMAS = {
     "quarantine_txn": schemas.QUARANTINE_SCHEMA,
 }
 
+# Live gold is read back by hour for every batch; hour folders let a batch read only its hours.
+TABLE_PARTITIONS = {"gold_txn_live": ("event_hour",)}
+
 
 @dataclass(frozen=True)
 class Site:
@@ -71,7 +74,7 @@ class Site:
         return f"{self.name}_{layer}"
 
     def table(self, spark: SparkSession, name: str) -> VersionedTable:
-        return VersionedTable(spark, f"{self.tables}/{name}", TABLE_SCHEMAS[name])
+        return VersionedTable(spark, f"{self.tables}/{name}", TABLE_SCHEMAS[name], TABLE_PARTITIONS.get(name, ()))
 
     def declare_tables(self, spark: SparkSession) -> None:
         """Create every table folder if missing, so each reads as empty before its first write."""

@@ -80,12 +80,18 @@ class FileSystem:
 
 
 class VersionedTable:
-    """A Parquet table whose commits are numbered ``version=N`` folders."""
+    """A Parquet table whose commits are numbered ``version=N`` folders.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    ``partition_by`` names columns that further split each version into
+    folders (for example ``event_hour``), so readers that need only some of
+    their values prune the rest at planning time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: tuple[str, ...] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.partition_by = tuple(partition_by)
         self.fs = FileSystem(spark, self.path)
 
     # -- layout ----------------------------------------------------------------
@@ -122,7 +128,9 @@ class VersionedTable:
             return False
         self.create()
         staging = f"{self.path}/_staging/{version}-{uuid.uuid4().hex}"
-        rows.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(staging)
+        rows.select(*[f.name for f in self.schema.fields]).write.partitionBy(*self.partition_by).mode(
+            "errorifexists"
+        ).parquet(staging)
         if self.fs.rename(staging, self.version_path(version)):
             return True
         # Another attempt of the same batch committed first: drop our own staging copy.
@@ -140,7 +148,9 @@ class VersionedTable:
         fresh = rows.where(~F.col("version").isin(list(have))) if have else rows
         staging = f"{self.path}/_staging/many-{uuid.uuid4().hex}"
         cols = [f.name for f in self.schema.fields]
-        fresh.select(*cols, "version").write.partitionBy("version").mode("errorifexists").parquet(staging)
+        fresh.select(*cols, "version").write.partitionBy("version", *self.partition_by).mode(
+            "errorifexists"
+        ).parquet(staging)
         done = []
         for name in sorted(self.fs.list_names(staging), key=lambda n: int(n.split("=")[1]) if "=" in n else 0):
             m = _VERSION_DIR.match(name)
@@ -168,7 +178,9 @@ class VersionedTable:
         if self.fs.exists(self.snapshot_path(version)):
             return False
         staging = f"{self.path}/_staging/snapshot-{version}-{uuid.uuid4().hex}"
-        rows.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(staging)
+        rows.select(*[f.name for f in self.schema.fields]).write.partitionBy(*self.partition_by).mode(
+            "errorifexists"
+        ).parquet(staging)
         self.fs.mkdirs(f"{self.path}/_snapshots")
         if self.fs.rename(staging, self.snapshot_path(version)):
             return True

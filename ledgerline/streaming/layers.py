@@ -20,7 +20,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
@@ -235,6 +235,21 @@ def start_silver(spark: SparkSession, site: Site, trigger: Trigger = CATCH_UP,
 # -- live gold ------------------------------------------------------------------
 
 
+def _in_batch_hours(keys: DataFrame) -> Column:
+    """A filter on ``event_hour`` to the hours present in a batch's keys.
+
+    The hours a batch touches are bounded by the time span, so they are
+    gathered as a short list; on hour-partitioned tables the filter prunes
+    every other hour folder, keeping a batch's cost independent of table size.
+    """
+    hours = [r[0] for r in keys.select("event_hour").distinct().collect()]
+    known = [h for h in hours if h is not None]
+    in_hours = F.col("event_hour").isin(known) if known else F.lit(False)
+    if len(known) < len(hours):
+        in_hours = in_hours | F.col("event_hour").isNull()
+    return in_hours
+
+
 def current_live_counts(gold: DataFrame) -> DataFrame:
     """The live totals: per key, the count of its newest version."""
     return gold.groupBy("customer_id", "event_hour").agg(F.max_by("no_of_txn", "version").alias("no_of_txn"))
@@ -277,12 +292,7 @@ def start_live_gold(spark: SparkSession, site: Site, trigger: Trigger = CATCH_UP
         keys = counts.select("customer_id", "event_hour")
         # The hours a batch touches are bounded by the time span; reading only their
         # folders keeps each batch's cost independent of the size of live gold.
-        hours = [r[0] for r in keys.select("event_hour").distinct().collect()]
-        known = [h for h in hours if h is not None]
-        in_hours = F.col("event_hour").isin(known) if known else F.lit(False)
-        if len(known) < len(hours):
-            in_hours = in_hours | F.col("event_hour").isNull()
-        before = gold.read_from_snapshot(before=version).where(in_hours)
+        before = gold.read_from_snapshot(before=version).where(_in_batch_hours(keys))
         stored = current_live_counts(
             before.join(keys, [before.customer_id.eqNullSafe(keys.customer_id),
                                before.event_hour.eqNullSafe(keys.event_hour)], "left_semi")
@@ -345,7 +355,9 @@ def start_fraud_alerts(spark: SparkSession, site: Site, threshold: int, trigger:
 
     def build(batch: DataFrame, version: int) -> DataFrame:
         over = batch.where(F.col("no_of_txn") > F.lit(threshold)).select("customer_id", "event_hour")
-        raised = alerts.read().where(F.col("version") < F.lit(version)).select("customer_id", "event_hour")
+        raised = alerts.read().where((F.col("version") < F.lit(version)) & _in_batch_hours(over)).select(
+            "customer_id", "event_hour"
+        )
         return over.join(raised, ["customer_id", "event_hour"], "left_anti")
 
     handle = _versioned_sink(spark, site, stream, alerts, build, _no_position)

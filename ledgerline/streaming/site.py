@@ -33,8 +33,8 @@ TABLE_SCHEMAS = {
     "quarantine_txn": schemas.QUARANTINE_SCHEMA,
 }
 
-# Live gold is read back by hour for every batch; hour folders let a batch read only its hours.
-TABLE_PARTITIONS = {"gold_txn_live": ("event_hour",)}
+# Live gold and alerts are read back by hour for every batch; hour folders let a batch read only its hours.
+TABLE_PARTITIONS = {"gold_txn_live": ("event_hour",), "fraud_alerts": ("event_hour",)}
 
 
 @dataclass(frozen=True)

@@ -273,14 +273,16 @@ def compact_live_gold(spark: SparkSession, site: Site, version: int | None = Non
 
 
 def start_live_gold(spark: SparkSession, site: Site, trigger: Trigger = CATCH_UP,
-                    after_version: int | None = None) -> StreamingQuery:
+                    after_version: int | None = None, compact_every: int | None = None) -> StreamingQuery:
     """Add each silver batch's hourly counts into live gold.
 
     A version of live gold holds the new totals of the keys the batch
     changed: per-batch counts plus the totals stored before that version.
     Adding per-batch counts (not running totals) stays right when a key
     spreads over many batches and after a failover, when no state exists.
-    Each write is tagged with the stream name and batch id.
+    Each write is tagged with the stream name and batch id. With
+    ``compact_every``, every version divisible by it is followed by a
+    snapshot of the totals (written once, so a replayed batch adds nothing).
     """
     stream = site.stream_name("gold")
     site.declare_tables(spark)
@@ -302,7 +304,15 @@ def start_live_gold(spark: SparkSession, site: Site, trigger: Trigger = CATCH_UP
                                   merged.event_hour.eqNullSafe(keys.event_hour)], "left_semi")
 
     handle = _versioned_sink(spark, site, stream, gold, build, _max_version_position, tag=True)
-    return _start(source.writeStream.foreachBatch(handle), trigger, stream, site.checkpoint(stream))
+    base = version_base(spark, site, stream, gold)
+
+    def handle_and_compact(batch: DataFrame, batch_id: int) -> None:
+        handle(batch, batch_id)
+        version = base + 1 + batch_id
+        if compact_every and version % compact_every == 0 and gold.has_version(version):
+            compact_live_gold(spark, site, version)
+
+    return _start(source.writeStream.foreachBatch(handle_and_compact), trigger, stream, site.checkpoint(stream))
 
 
 # -- window gold ----------------------------------------------------------------

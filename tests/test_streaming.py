@@ -138,3 +138,18 @@ def test_event_hours_are_utc_whatever_the_session_zone(spark):
     df = spark.createDataFrame([("2024-01-01T23:30:00.000Z",)], "t string")
     us = df.select(F.unix_micros(event_time("t"))).first()[0]
     assert us == int(dt.datetime(2024, 1, 1, 23, 30, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+
+
+def test_scheduled_snapshots_keep_totals(spark, scratch):
+    site = _site(scratch)
+    site.declare_tables(spark)
+    bronze = site.table(spark, "bronze_txn")
+    for v in range(1, 5):
+        bronze.commit(_bronze_rows(spark, [("a", str(v), f"2024-01-01T0{v % 2}:0{v}:00.000Z")]), v)
+        layers.run_to_end(layers.start_silver(spark, site))
+        layers.run_to_end(layers.start_live_gold(spark, site, compact_every=2))
+    gold = site.table(spark, "gold_txn_live")
+    assert gold.snapshots() == [2, 4]
+    assert _live(spark, site) == {("a", "2024-01-01-00"): 2, ("a", "2024-01-01-01"): 2}
+    every = {(r.customer_id, r.event_hour): r.no_of_txn for r in layers.current_live_counts(gold.read()).collect()}
+    assert every == _live(spark, site)

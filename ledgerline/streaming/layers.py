@@ -30,6 +30,7 @@ from ledgerline.functions import hour_label
 from ledgerline.operators.cleanse import quarantine_bad_rows, silver_cleanse
 from ledgerline.operators.counts import hourly_txn_counts
 from ledgerline.operators.upsert import additive_upsert
+from ledgerline.sources.landing_csv import capture_schema
 from ledgerline.streaming.site import Site
 from ledgerline.streaming.versioned import FileSystem, VersionedTable
 
@@ -161,7 +162,8 @@ def _start(writer, trigger: Trigger, name: str, checkpoint: str) -> StreamingQue
 # -- bronze ----------------------------------------------------------------------
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
+def landing_stream(spark: SparkSession, landing_dir: str, max_files: int = MAX_FILES_PER_BATCH,
+                   columns: list[str] | None = None) -> DataFrame:
     """New landing CSV files as a stream, at most ``max_files`` per batch, all fields kept as text.
 
     The schema is fixed (15 string fields); the header is checked against it
@@ -169,7 +171,8 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files: int = MAX_F
     Lines that do not fit keep their raw text in ``_rescued_data``. An empty
     field reads as null and a quoted empty field as empty text.
     """
-    schema = StructType(list(schemas.LANDING_CSV_SCHEMA.fields) + [StructField(schemas.RESCUED, StringType())])
+    names = columns or schemas.LANDING_FIELDS
+    schema = StructType([StructField(n, StringType()) for n in names] + [StructField(schemas.RESCUED, StringType())])
     return (
         spark.readStream.schema(schema)
         .option("header", True)
@@ -184,6 +187,17 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files: int = MAX_F
     )
 
 
+def landing_columns(spark: SparkSession, site: Site) -> list[str]:
+    """The landing columns of a site: captured from the first landing files' header and
+    saved, then reused, so the schema of the stream never drifts between runs. Before
+    any file has landed the standard layout is used (and nothing is saved)."""
+    fs = FileSystem(spark, site.root)
+    has_files = any(not n.startswith(("_", ".")) for n in fs.list_names(site.landing))
+    if not has_files and not fs.exists(site.schema_location):
+        return list(schemas.LANDING_FIELDS)
+    return capture_schema(spark, site.landing, site.schema_location)
+
+
 def start_bronze(spark: SparkSession, site: Site, trigger: Trigger = CATCH_UP,
                  after_file: str | None = None, max_files: int = MAX_FILES_PER_BATCH) -> StreamingQuery:
     """Ingest landing files into bronze, one version per batch, restart-safe.
@@ -194,7 +208,11 @@ def start_bronze(spark: SparkSession, site: Site, trigger: Trigger = CATCH_UP,
     stream = site.stream_name("bronze")
     sink = site.table(spark, "bronze_txn")
     site.declare_tables(spark)
-    source = landing_stream(spark, site.landing, max_files)
+    source = landing_stream(spark, site.landing, max_files, landing_columns(spark, site))
+    missing = [c for c in schemas.LANDING_FIELDS if c not in source.columns]
+    if missing:
+        source = source.select("*", *[F.lit(None).cast("string").alias(c) for c in missing])
+    source = source.select(*schemas.LANDING_FIELDS, schemas.RESCUED, "source_file")
     if after_file is not None:
         source = source.where(F.col("source_file") > F.lit(after_file))
 
@@ -344,6 +362,15 @@ def start_window_gold(spark: SparkSession, site: Site, trigger: Trigger = CATCH_
 # -- alerts ---------------------------------------------------------------------
 
 
+def running_counts(silver: DataFrame) -> DataFrame:
+    """Hourly counts kept in stream state; in update mode each batch emits the new
+    total of every key it changed. There is no watermark, so late rows always count
+    and the state holds one row per customer-hour (kept in RocksDB)."""
+    return silver.groupBy("customer_id", hour_label("event_time").alias("event_hour")).agg(
+        F.count(F.lit(1)).alias("no_of_txn")
+    )
+
+
 def start_fraud_alerts(spark: SparkSession, site: Site, threshold: int, trigger: Trigger = CATCH_UP,
                        after_version: int | None = None) -> StreamingQuery:
     """Raise one alert per customer-hour, in the batch where its running count first exceeds ``threshold``.
@@ -357,11 +384,7 @@ def start_fraud_alerts(spark: SparkSession, site: Site, threshold: int, trigger:
     site.declare_tables(spark)
     source = site.table(spark, "silver_txn").read_stream(after=after_version)
     alerts = site.table(spark, "fraud_alerts")
-    running = (
-        source.where(F.col("event_time").isNotNull())
-        .groupBy("customer_id", hour_label("event_time").alias("event_hour"))
-        .agg(F.count(F.lit(1)).alias("no_of_txn"))
-    )
+    running = running_counts(source.where(F.col("event_time").isNotNull()))
 
     def build(batch: DataFrame, version: int) -> DataFrame:
         over = batch.where(F.col("no_of_txn") > F.lit(threshold)).select("customer_id", "event_hour")

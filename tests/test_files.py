@@ -69,3 +69,18 @@ def test_cursor_and_anti_join_resume(spark):
     assert pending == {"2024-01-01-02.csv", "2024-01-01-00_late.csv"}
     assert rows_after_file(landing, "").count() == 4
     assert rows_after_file(landing, "2024-01-01-02.csv").where(F.col("n") > 0).count() == 0
+
+
+def test_schema_capture_saves_once_and_reuses(spark, scratch):
+    from ledgerline.sources.landing_csv import capture_schema
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    # Files made up for the test: the first header starts with a byte-order mark.
+    with open(os.path.join(landing, "2024-01-01-00.csv"), "w", encoding="utf-8") as f:
+        f.write("﻿amount,id\n1,a\n")
+    location = os.path.join(scratch, "schemas", "landing.json")
+    assert capture_schema(spark, landing, location) == ["amount", "id"]
+    with open(os.path.join(landing, "2024-01-01-01.csv"), "w", encoding="utf-8") as f:
+        f.write("id,amount,channel\nb,2,web\n")
+    assert capture_schema(spark, landing, location) == ["amount", "id"]

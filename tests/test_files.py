@@ -78,7 +78,7 @@ def test_schema_capture_saves_once_and_reuses(spark, scratch):
     os.makedirs(landing)
     # Files made up for the test: the first header starts with a byte-order mark.
     with open(os.path.join(landing, "2024-01-01-00.csv"), "w", encoding="utf-8") as f:
-        f.write("﻿amount,id\n1,a\n")
+        f.write("\ufeffamount,id\n1,a\n")
     location = os.path.join(scratch, "schemas", "landing.json")
     assert capture_schema(spark, landing, location) == ["amount", "id"]
     with open(os.path.join(landing, "2024-01-01-01.csv"), "w", encoding="utf-8") as f:

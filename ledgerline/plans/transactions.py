@@ -10,7 +10,7 @@ from ledgerline.operators import activity, buckets, cleanse, counts, lateness, q
 from ledgerline.recovery import cursor as cursor_ops
 from ledgerline.plans.sqltext import HOUR, KEYED, TIMED, is_num, num, ts
 from ledgerline.session import configure_for_scale, use_utc
-from ledgerline.sources.tables import keyed_rows, landing_rows, silver_rows, timed_rows
+from ledgerline.sources.tables import landing_rows, silver_rows, timed_rows
 
 FRAUD_THRESHOLD = 1
 

@@ -153,3 +153,15 @@ def test_scheduled_snapshots_keep_totals(spark, scratch):
     assert _live(spark, site) == {("a", "2024-01-01-00"): 2, ("a", "2024-01-01-01"): 2}
     every = {(r.customer_id, r.event_hour): r.no_of_txn for r in layers.current_live_counts(gold.read()).collect()}
     assert every == _live(spark, site)
+
+
+def test_live_gold_reads_prune_to_the_batch_hours(spark, scratch):
+    site = _site(scratch)
+    gold = site.table(spark, "gold_txn_live")
+    rows = [("a", f"2024-01-01-{h:02d}", 1) for h in range(24)] + [("b", None, 2)]
+    gold.commit(spark.createDataFrame(rows, "customer_id string, event_hour string, no_of_txn long"), 1)
+    wanted = F.col("event_hour").isin(["2024-01-01-03"]) | F.col("event_hour").isNull()
+    df = gold.read_from_snapshot(before=2).where(wanted)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(version" in plan and "event_hour" in plan.split("PartitionFilters:")[1].split("]")[0]
+    assert sorted((r.customer_id, r.event_hour) for r in df.collect()) == [("a", "2024-01-01-03"), ("b", None)]

@@ -68,3 +68,20 @@ def test_global_row_number_is_gapless_in_order(spark):
     df = spark.createDataFrame([(n,) for n in names], "name string")
     out = global_row_number(df, F.substring("name", 1, 13), [F.col("name")]).collect()
     assert sorted((r.position, r.name) for r in out) == list(enumerate(names, start=1))
+
+
+def test_repeated_rows_stay_exact_when_hashes_collide(spark):
+    from ledgerline.operators.quality import landing_quality_report
+    from ledgerline.schemas import LANDING_FIELDS
+
+    def row(file, amount, country):
+        values = {f: None for f in LANDING_FIELDS}
+        values.update(amount=amount, countryDest=country, id="1", customer_id="c")
+        return (file, dt.datetime(2024, 1, 1), *[values[f] for f in LANDING_FIELDS])
+
+    # Rows made up for the test: nulls in swapped places hash alike but differ.
+    rows = [row("f", "x", None), row("f", None, "x"), row("f", "x", None), row("g", "1", "DE")]
+    schema = "source_file string, landed_at timestamp, " + ", ".join(f"{f} string" for f in LANDING_FIELDS)
+    out = {r.source_file: r for r in landing_quality_report(spark.createDataFrame(rows, schema)).collect()}
+    assert (out["f"].rows, out["f"].repeated_rows) == (3, 1)
+    assert (out["g"].rows, out["g"].repeated_rows) == (1, 0)

@@ -117,7 +117,7 @@ def _search(vectors: DataFrame, queries: DataFrame, keys: list[str], k: int) ->
         return nearest.table()
 
     task = F.pmod(F.xxhash64(*keys), F.lit(groups)).alias("task")
-    columns = ["id", "vector", *keys]
+    columns = [F.col(x).alias(x) for x in ("id", "vector", *keys)]
     return (
         vectors.select(*columns, task)
         .groupBy("task")

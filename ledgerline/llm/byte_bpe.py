@@ -17,7 +17,6 @@ from ledgerline.llm.textarrays import slices
 from ledgerline.llm.tokens import ChunkEncoder
 from ledgerline.llm.work import shuffle_partitions
 
-REMEMBERED = 1_000_000
 AT_ONCE = 50_000
 LONG_WORD = 200
 DECODED_IDS = 1 << 19
@@ -98,7 +97,7 @@ class BytePairs:
         np.minimum.at(later, right, merged)
         self._load("merges", {"left_tok": left, "right_tok": right, "merged": merged, "alone": later[merged] > merged})
         self._load("vocabulary", {"id": list(self._ranks.values()), "hex": [x.hex() for x in self._ranks]})
-        self.encoder = ChunkEncoder(self.encode_many, REMEMBERED, AT_ONCE)
+        self.encoder = ChunkEncoder(self.encode_many, at_once=AT_ONCE)
 
     def _load(self, name: str, columns: dict) -> None:
         self._base.register("given", pa.table(columns))

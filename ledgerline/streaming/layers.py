@@ -4,8 +4,8 @@ Every stream writes through ``foreachBatch`` into a versioned table, as
 version ``base + 1 + batch_id``. The base is fixed when a stream first starts
 on a checkpoint (the sink's latest version then: 0 for a new table, the copied
 version on a standby) and saved beside the checkpoint. A batch that Spark
-replays after a failure maps to the same version, finds it committed and
-writes nothing, so no row is lost or written twice. After the data, each batch
+replays after a failure maps to the same version, finds it committed, reads the
+batch for its state and writes nothing, so no row is lost or written twice. After the data, each batch
 leaves one audit record: stream, batch id, sink version, the source position
 it had read up to and its tag.
 
@@ -23,14 +23,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerline import schemas
 from ledgerline.functions import hour_label
 from ledgerline.operators.cleanse import quarantine_bad_rows, silver_cleanse
 from ledgerline.operators.counts import hourly_txn_counts
 from ledgerline.operators.upsert import additive_upsert
-from ledgerline.sources.landing_csv import capture_schema
+from ledgerline.sources.landing_csv import read_landing_files
 from ledgerline.streaming.site import Site
 from ledgerline.streaming.versioned import FileSystem, VersionedTable
 
@@ -39,9 +37,6 @@ LATENESS = "60 minutes"
 WINDOW = "60 minutes"
 MAX_FILES_PER_BATCH = 3
 
-# No text reads as null: an empty field is null and a quoted "" stays empty text.
-NO_NULL_TEXT = "\u0000"
-
 AUDIT_SCHEMA = "query_id STRING, sink_version BIGINT, source_position STRING, tag STRING, row_count BIGINT"
 
 
@@ -129,15 +124,26 @@ def _versioned_sink(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = base + 1 + batch_id
-        if sink.has_version(version) and fs.exists(_audit_path(site, stream, batch_id)):
-            return
-        sink.commit(build(batch, version), version)
-        source_position, rows = position(batch, version)
+        batch.persist()
+        try:
+            rows = None if sink.has_version(version) else build(batch, version)
+            if rows is None or rows.isEmpty():
+                # A batch replayed after a failure and a batch without rows write no
+                # version, but counts and watermarks in stream state only move on if
+                # the batch is read to its end.
+                batch.write.format("noop").mode("overwrite").save()
+            else:
+                sink.commit(rows, version)
+            if fs.exists(_audit_path(site, stream, batch_id)):
+                return
+            source_position, row_count = position(batch, version)
+        finally:
+            batch.unpersist()
         record = {
-            "sink_version": version,
+            "sink_version": max((v for v in sink.versions() if v <= version), default=0),
             "source_position": source_position,
             "tag": json.dumps({"stream": stream, "batch_id": batch_id}) if tag else None,
-            "row_count": rows,
+            "row_count": row_count,
         }
         _write_audit(spark, site, stream, batch_id, record)
 
@@ -162,63 +168,38 @@ def _start(writer, trigger: Trigger, name: str, checkpoint: str) -> StreamingQue
 # -- bronze ----------------------------------------------------------------------
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, max_files: int = MAX_FILES_PER_BATCH,
-                   columns: list[str] | None = None) -> DataFrame:
-    """New landing CSV files as a stream, at most ``max_files`` per batch, all fields kept as text.
-
-    The schema is fixed (15 string fields); the header is checked against it
-    by name, so a file with swapped columns fails instead of swapping values.
-    Lines that do not fit keep their raw text in ``_rescued_data``. An empty
-    field reads as null and a quoted empty field as empty text.
-    """
-    names = columns or schemas.LANDING_FIELDS
-    schema = StructType([StructField(n, StringType()) for n in names] + [StructField(schemas.RESCUED, StringType())])
+def landing_files(spark: SparkSession, landing_dir: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
+    """New landing files as a stream of their paths, at most ``max_files`` per batch; contents aren't read here."""
     return (
-        spark.readStream.schema(schema)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", schemas.RESCUED)
-        .option("escape", '"')
-        .option("nullValue", NO_NULL_TEXT)
+        spark.readStream.format("binaryFile")
+        .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
         .option("maxFilesPerTrigger", max_files)
-        .csv(landing_dir)
-        .withColumn("source_file", F.col("_metadata.file_name"))
+        .load(landing_dir)
+        .select("path")
     )
 
 
-def landing_columns(spark: SparkSession, site: Site) -> list[str]:
-    """The landing columns of a site: captured from the first landing files' header and
-    saved, then reused, so the schema of the stream never drifts between runs. Before
-    any file has landed the standard layout is used (and nothing is saved)."""
-    fs = FileSystem(spark, site.root)
-    has_files = any(not n.startswith(("_", ".")) for n in fs.list_names(site.landing))
-    if not has_files and not fs.exists(site.schema_location):
-        return list(schemas.LANDING_FIELDS)
-    return capture_schema(spark, site.landing, site.schema_location)
-
-
 def start_bronze(spark: SparkSession, site: Site, trigger: Trigger = CATCH_UP,
                  after_file: str | None = None, max_files: int = MAX_FILES_PER_BATCH) -> StreamingQuery:
     """Ingest landing files into bronze, one version per batch, restart-safe.
 
-    ``after_file`` makes a standby take only files named after the cursor of
-    its recovery point.
+    Each batch reads its few files by their own headers, so files with swapped
+    or added columns lose and misplace nothing. ``after_file`` makes a standby
+    take only files named after the cursor of its recovery point.
     """
     stream = site.stream_name("bronze")
     sink = site.table(spark, "bronze_txn")
     site.declare_tables(spark)
-    source = landing_stream(spark, site.landing, max_files, landing_columns(spark, site))
-    missing = [c for c in schemas.LANDING_FIELDS if c not in source.columns]
-    if missing:
-        source = source.select("*", *[F.lit(None).cast("string").alias(c) for c in missing])
-    source = source.select(*schemas.LANDING_FIELDS, schemas.RESCUED, "source_file")
+    source = landing_files(spark, site.landing, max_files)
     if after_file is not None:
-        source = source.where(F.col("source_file") > F.lit(after_file))
+        source = source.where(F.element_at(F.split("path", "/"), -1) > F.lit(after_file))
+
+    def build(batch: DataFrame, version: int) -> DataFrame:
+        return read_landing_files(spark, [r.path for r in batch.collect()])
 
     # The file cursor of a recovery point is derived from the copied bronze rows
     # (their greatest source_file), so batches record no position of their own.
-    handle = _versioned_sink(spark, site, stream, sink, lambda b, v: b, _no_position)
+    handle = _versioned_sink(spark, site, stream, sink, build, _no_position)
 
     return _start(source.writeStream.foreachBatch(handle), trigger, stream, site.checkpoint(stream))
 

@@ -67,6 +67,14 @@ class FileSystem:
         out.write(bytearray(text.encode("utf-8")))
         out.close()
 
+    def first_line(self, p: str) -> str | None:
+        """The first line of a text file, or None if it is empty."""
+        stream = self._fs.open(self.path(p))
+        reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        line = reader.readLine()
+        reader.close()
+        return line
+
     def read_text(self, p: str) -> str:
         stream = self._fs.open(self.path(p))
         reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))

@@ -58,19 +58,19 @@ def flag_precision(labelled: DataFrame, threshold: int) -> DataFrame:
 def fit_threshold(labelled: DataFrame) -> DataFrame:
     """The count threshold with the best F1 against the verdicts (ties to the smallest).
 
-    Predict fraud when ``no_of_txn > t``, for every t from 0 to the largest
-    count. The verdicts are read once and reduced to a histogram per count
-    (its size is the largest hourly count, not the number of verdicts); every
+    Predict fraud when ``no_of_txn > t``. Between two counts that occur every
+    threshold predicts the same, so 0 and those counts hold the smallest best
+    one. The verdicts are read once and reduced to a histogram over them; every
     threshold's confusion counts come from running sums over that histogram,
     so no verdict is ever paired with a threshold.
     """
     hist = labelled.groupBy(F.col("no_of_txn").alias("t")).agg(
         F.count_if("is_fraud").alias("f"), F.count_if(~F.col("is_fraud")).alias("l")
     )
-    every_t = hist.agg(F.max("t").alias("_m")).select(
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_m"))).alias("t")
-    ).select("t", F.lit(0).cast("long").alias("f"), F.lit(0).cast("long").alias("l"))
-    by_t = hist.unionByName(every_t).groupBy("t").agg(F.sum("f").alias("f"), F.sum("l").alias("l"))
+    zero = hist.agg(F.max("t").alias("_m")).where("_m IS NOT NULL").select(
+        *[F.lit(0).cast("long").alias(c) for c in ("t", "f", "l")]
+    )
+    by_t = hist.unionByName(zero).groupBy("t").agg(F.sum("f").alias("f"), F.sum("l").alias("l"))
     upto = Window.orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.orderBy("t").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     curve = by_t.select(

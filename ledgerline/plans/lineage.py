@@ -23,6 +23,11 @@ def _logs(spark: SparkSession, tables_dir: str, at: dt.datetime | None):
     return commits, offsets, files
 
 
+def _positions(spark: SparkSession, tables_dir: str, at: dt.datetime | None) -> DataFrame:
+    """Positions as of a time, for all main sites, also those without records by then."""
+    return lineage.layer_positions(*_logs(spark, tables_dir, at), sites=read_table(spark, tables_dir, "commit_log"))
+
+
 TABLE_VERSIONS_SQL = """
 SELECT site, table_name, max(version) AS latest_version, count(*) AS commit_count,
        min(commit_time) AS first_commit_time, max(commit_time) AS last_commit_time
@@ -223,7 +228,7 @@ FROM layers l LEFT JOIN sinks s USING (site) LEFT JOIN pos USING (site, stream_n
 def layer_positions(spark: SparkSession, tables_dir: str, at: dt.datetime | None = None) -> DataFrame:
     """Each layer stream's source position and sink version at every main site."""
     _prepare(spark)
-    return lineage.layer_positions(*_logs(spark, tables_dir, at))
+    return _positions(spark, tables_dir, at)
 
 
 MAIN_SITE = "east_main"
@@ -249,7 +254,7 @@ def consistency_check(
 ) -> DataFrame:
     """Whether a main site's silver read exactly what bronze wrote, and gold what silver wrote."""
     _prepare(spark)
-    positions = lineage.layer_positions(*_logs(spark, tables_dir, at))
+    positions = _positions(spark, tables_dir, at)
     return lineage.consistency_check(positions, site).drop("ingestion_file")
 
 
@@ -276,7 +281,7 @@ def backup_all_layers_point(
     """The recovery point a full backup of ``main`` would record: one row when the layers are
     consistent, none otherwise."""
     _prepare(spark)
-    positions = lineage.layer_positions(*_logs(spark, tables_dir, at))
+    positions = _positions(spark, tables_dir, at)
     return points.full_backup_point(lineage.consistency_check(positions, main))
 
 
@@ -285,6 +290,6 @@ def backup_bronze_only_point(
 ) -> DataFrame:
     """The recovery point a bronze-only backup of ``main`` would record (silver and gold -1)."""
     _prepare(spark)
-    positions = lineage.layer_positions(*_logs(spark, tables_dir, at))
+    positions = _positions(spark, tables_dir, at)
     return points.bronze_backup_point(positions, main)
 

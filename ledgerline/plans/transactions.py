@@ -9,7 +9,7 @@ from ledgerline.functions import event_time
 from ledgerline.operators import activity, buckets, cleanse, counts, lateness, quality, ranking, trailing
 from ledgerline.recovery import cursor as cursor_ops
 from ledgerline.plans.sqltext import HOUR, KEYED, TIMED, is_num, num, ts
-from ledgerline.session import configure_for_scale, use_utc
+from ledgerline.session import configure_for_scale, new_work_dir, use_utc
 from ledgerline.sources.tables import landing_rows, silver_rows, timed_rows
 
 FRAUD_THRESHOLD = 1
@@ -89,10 +89,17 @@ SELECT * FROM r WHERE len(reasons) > 0
 """
 
 
-def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landing rows with missing keys or unreadable values, with the problems found."""
+def quarantine_bad_rows(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Landing rows with missing keys or unreadable values, with the problems found.
+
+    They are written as a quarantine table to ``location`` (or a new folder
+    under the shared work folder) and read back from it.
+    """
     _prepare(spark)
-    return cleanse.quarantine_bad_rows(landing_rows(spark, tables_dir))
+    held = cleanse.quarantine_bad_rows(landing_rows(spark, tables_dir))
+    target = location or new_work_dir(spark, "quarantine")
+    held.write.parquet(target)
+    return spark.read.schema(held.schema).parquet(target)
 
 
 # -- quality reports ------------------------------------------------------------

@@ -101,7 +101,7 @@ def _search(vectors: DataFrame, queries: DataFrame, keys: list[str], k: int) ->
     """Compare queries with the vectors of their length whose keys are equal; several keys share a group of Spark's."""
     vectors, queries = (x.withColumn("size", F.octet_length("vector")) for x in (vectors, queries))
     keys = [*keys, "size"]
-    groups = 4 * shuffle_partitions(vectors.sparkSession)
+    groups = shuffle_partitions(vectors.sparkSession)
 
     def search(held: pa.Table, wanted: pa.Table) -> pa.Table:
         nearest = _Nearest(k)

@@ -213,6 +213,7 @@ def extract_main_text(pages: DataFrame, page: str = "html") -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], texts], [*batch.schema.names[1:], "main_text"])
 
     others = [x for x in pages.columns if x != page]
-    spread = pages.select(page, *others).repartition(shuffle_partitions(pages.sparkSession), F.xxhash64(page))
+    row = F.xxhash64(*[x for x, kind in pages.dtypes if "map<" not in kind])
+    spread = pages.select(page, *others).repartition(shuffle_partitions(pages.sparkSession), row)
     fields = "".join(f"`{x}` {pages.schema[x].dataType.simpleString()}, " for x in others)
     return spread.mapInArrow(extract, f"{fields}main_text string")

@@ -17,9 +17,10 @@ from ledgerline.llm.textarrays import slices
 from ledgerline.llm.tokens import ChunkEncoder
 from ledgerline.llm.work import shuffle_partitions
 
-AT_ONCE = 50_000
+REMEMBERED = 2_000_000
+AT_ONCE = 25_000
 LONG_WORD = 200
-DECODED_IDS = 1 << 19
+DECODED_IDS = 1 << 18
 
 # Packs a candidate pair as (rank of the merged token, position, next position), so that the smallest value of a
 # word is its leftmost pair of minimum rank.
@@ -84,7 +85,7 @@ class BytePairs:
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self._split = regex.compile(pattern)
         self._bytes = np.array([self._ranks[bytes([b])] for b in range(256)], np.int32)
-        self._base = duckdb.connect(":memory:", config={"threads": 1, "memory_limit": "300MB"})
+        self._base = duckdb.connect(":memory:", config={"threads": 1, "memory_limit": "200MB"})
         pairs = [
             (self._ranks[token[:cut]], self._ranks[token[cut:]], rank)
             for token, rank in self._ranks.items()
@@ -97,7 +98,7 @@ class BytePairs:
         np.minimum.at(later, right, merged)
         self._load("merges", {"left_tok": left, "right_tok": right, "merged": merged, "alone": later[merged] > merged})
         self._load("vocabulary", {"id": list(self._ranks.values()), "hex": [x.hex() for x in self._ranks]})
-        self.encoder = ChunkEncoder(self.encode_many, at_once=AT_ONCE)
+        self.encoder = ChunkEncoder(self.encode_many, REMEMBERED, AT_ONCE)
 
     def _load(self, name: str, columns: dict) -> None:
         self._base.register("given", pa.table(columns))

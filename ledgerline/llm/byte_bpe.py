@@ -17,7 +17,7 @@ from ledgerline.llm.textarrays import slices
 from ledgerline.llm.tokens import ChunkEncoder
 from ledgerline.llm.work import shuffle_partitions
 
-REMEMBERED = 2_000_000
+REMEMBERED = 1_200_000
 AT_ONCE = 25_000
 LONG_WORD = 200
 DECODED_IDS = 1 << 18

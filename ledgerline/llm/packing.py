@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.textarrays import Fingerprints, mixed, slices, utf8_bytes, word_starts
 from ledgerline.llm.tokens import file_encoder
-from ledgerline.llm.work import shuffle_partitions
+from ledgerline.llm.work import saved, shuffle_partitions
 
 AXES = 4
 BITS = 8
@@ -165,7 +165,8 @@ def pack_sequences(
         yield packer.end()
 
     placed = docs.select(docs[id].cast("long").alias("id"), F.coalesce(docs[text], F.lit("")).alias("text"))
-    placed = placed.mapInArrow(place, "id long, text string, curve long")
+    # A range sort reads its input twice, first for the bounds; the places are computed once.
+    placed = saved(placed.mapInArrow(place, "id long, text string, curve long"), "places")
     ordered = placed.repartitionByRange(shuffle_partitions(docs.sparkSession), "curve", F.xxhash64("id"))
     pieces = ordered.sortWithinPartitions("curve", F.xxhash64("id")).drop("curve").mapInArrow(pack, PIECE_SCHEMA)
     return pieces.select(

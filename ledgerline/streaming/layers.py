@@ -20,14 +20,13 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions import hour_label
 from ledgerline.operators.cleanse import quarantine_bad_rows, silver_cleanse
 from ledgerline.operators.counts import hourly_txn_counts
-from ledgerline.operators.upsert import additive_upsert
 from ledgerline.sources.landing_csv import read_landing_files
 from ledgerline.streaming.site import Site
 from ledgerline.streaming.versioned import FileSystem, VersionedTable
@@ -234,84 +233,27 @@ def start_silver(spark: SparkSession, site: Site, trigger: Trigger = CATCH_UP,
 # -- live gold ------------------------------------------------------------------
 
 
-def _in_batch_hours(keys: DataFrame) -> Column:
-    """A filter on ``event_hour`` to the hours present in a batch's keys.
-
-    The hours a batch touches are bounded by the time span, so they are
-    gathered as a short list; on hour-partitioned tables the filter prunes
-    every other hour folder, keeping a batch's cost independent of table size.
-    """
-    hours = [r[0] for r in keys.select("event_hour").distinct().collect()]
-    known = [h for h in hours if h is not None]
-    in_hours = F.col("event_hour").isin(known) if known else F.lit(False)
-    if len(known) < len(hours):
-        in_hours = in_hours | F.col("event_hour").isNull()
-    return in_hours
-
-
 def current_live_counts(gold: DataFrame) -> DataFrame:
-    """The live totals: per key, the count of its newest version."""
-    return gold.groupBy("customer_id", "event_hour").agg(F.max_by("no_of_txn", "version").alias("no_of_txn"))
-
-
-def compact_live_gold(spark: SparkSession, site: Site, version: int | None = None) -> int | None:
-    """Write a snapshot of live gold's current totals as of ``version`` (default: the latest).
-
-    Later batches and readers start from the newest snapshot instead of
-    every version since the table began, so the cost of a batch stops
-    growing with the table's history. Versions stay in place, so a copy to a
-    standby needs no snapshot. Returns the version snapshotted, or None.
-    """
-    gold = site.table(spark, "gold_txn_live")
-    target = gold.latest_version(default=0) if version is None else version
-    if target == 0:
-        return None
-    totals = current_live_counts(gold.read_from_snapshot(before=target + 1))
-    gold.write_snapshot(totals, target)
-    return target
+    """The live totals: per key, the sum of what the versions of live gold add."""
+    return gold.groupBy("customer_id", "event_hour").agg(F.sum("no_of_txn").alias("no_of_txn"))
 
 
 def start_live_gold(spark: SparkSession, site: Site, trigger: Trigger = CATCH_UP,
-                    after_version: int | None = None, compact_every: int | None = None) -> StreamingQuery:
-    """Add each silver batch's hourly counts into live gold.
-
-    A version of live gold holds the new totals of the keys the batch
-    changed: per-batch counts plus the totals stored before that version.
-    Adding per-batch counts (not running totals) stays right when a key
-    spreads over many batches and after a failover, when no state exists.
-    Each write is tagged with the stream name and batch id. With
-    ``compact_every``, every version divisible by it is followed by a
-    snapshot of the totals (written once, so a replayed batch adds nothing).
+                    after_version: int | None = None) -> StreamingQuery:
+    """Add each silver batch's hourly counts to live gold.
+
+    A version of live gold holds the counts of its own batch, and
+    ``current_live_counts`` adds the versions up. A batch never reads what is
+    stored, so its cost doesn't grow with the table, and totals stay right when
+    a key spreads over many batches and after a failover, when no state exists.
+    Each write is tagged with the stream name and batch id.
     """
     stream = site.stream_name("gold")
     site.declare_tables(spark)
     source = site.table(spark, "silver_txn").read_stream(after=after_version)
     gold = site.table(spark, "gold_txn_live")
-
-    def build(batch: DataFrame, version: int) -> DataFrame:
-        counts = hourly_txn_counts(batch)
-        keys = counts.select("customer_id", "event_hour")
-        # The hours a batch touches are bounded by the time span; reading only their
-        # folders keeps each batch's cost independent of the size of live gold.
-        before = gold.read_from_snapshot(before=version).where(_in_batch_hours(keys))
-        stored = current_live_counts(
-            before.join(keys, [before.customer_id.eqNullSafe(keys.customer_id),
-                               before.event_hour.eqNullSafe(keys.event_hour)], "left_semi")
-        )
-        merged = additive_upsert(stored, counts)
-        return merged.join(keys, [merged.customer_id.eqNullSafe(keys.customer_id),
-                                  merged.event_hour.eqNullSafe(keys.event_hour)], "left_semi")
-
-    handle = _versioned_sink(spark, site, stream, gold, build, _max_version_position, tag=True)
-    base = version_base(spark, site, stream, gold)
-
-    def handle_and_compact(batch: DataFrame, batch_id: int) -> None:
-        handle(batch, batch_id)
-        version = base + 1 + batch_id
-        if compact_every and version % compact_every == 0 and gold.has_version(version):
-            compact_live_gold(spark, site, version)
-
-    return _start(source.writeStream.foreachBatch(handle_and_compact), trigger, stream, site.checkpoint(stream))
+    handle = _versioned_sink(spark, site, stream, gold, lambda b, v: hourly_txn_counts(b), _max_version_position, tag=True)
+    return _start(source.writeStream.foreachBatch(handle), trigger, stream, site.checkpoint(stream))
 
 
 # -- window gold ----------------------------------------------------------------
@@ -369,9 +311,9 @@ def start_fraud_alerts(spark: SparkSession, site: Site, threshold: int, trigger:
 
     def build(batch: DataFrame, version: int) -> DataFrame:
         over = batch.where(F.col("no_of_txn") > F.lit(threshold)).select("customer_id", "event_hour")
-        raised = alerts.read().where((F.col("version") < F.lit(version)) & _in_batch_hours(over)).select(
-            "customer_id", "event_hour"
-        )
+        first, last = over.agg(F.min("event_hour"), F.max("event_hour")).first()
+        in_span = F.col("event_hour").between(F.lit(first), F.lit(last))
+        raised = alerts.read(upto=version - 1).where(in_span).select("customer_id", "event_hour")
         return over.join(raised, ["customer_id", "event_hour"], "left_anti")
 
     handle = _versioned_sink(spark, site, stream, alerts, build, _no_position)

@@ -27,7 +27,7 @@ def _site(scratch, name="east_main"):
 
 
 def _live(spark, site):
-    gold = site.table(spark, "gold_txn_live").read_from_snapshot()
+    gold = site.table(spark, "gold_txn_live").read()
     return {(r.customer_id, r.event_hour): r.no_of_txn for r in layers.current_live_counts(gold).collect()}
 
 
@@ -49,8 +49,6 @@ def test_key_across_batches_adds_up_and_replays_change_nothing(spark, scratch):
     assert not gold.commit(gold.read().where(F.col("version") == versions[-1]).drop("version"), versions[-1])
     assert gold.versions() == versions
     assert _live(spark, site) == {("a", "2024-01-01-00"): 3, ("b", None): 1}
-    layers.compact_live_gold(spark, site)
-    assert _live(spark, site) == {("a", "2024-01-01-00"): 3, ("b", None): 1}
     audit = layers.read_audit(spark, site).where(F.col("stream") == "east_main_gold").collect()
     assert sorted(r.sink_version for r in audit) == versions
     assert all('"stream": "east_main_gold"' in r.tag for r in audit)
@@ -140,28 +138,29 @@ def test_event_hours_are_utc_whatever_the_session_zone(spark):
     assert us == int(dt.datetime(2024, 1, 1, 23, 30, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
 
 
-def test_scheduled_snapshots_keep_totals(spark, scratch):
+def test_live_gold_versions_hold_only_their_own_batch(spark, scratch):
     site = _site(scratch)
     site.declare_tables(spark)
-    bronze = site.table(spark, "bronze_txn")
+    gold, bronze = site.table(spark, "gold_txn_live"), site.table(spark, "bronze_txn")
+    # Stands for a version copied from another site.
+    gold.commit(spark.createDataFrame([("a", "2024-01-01-01", 5)], "customer_id string, event_hour string, no_of_txn long"), 1)
     for v in range(1, 5):
         bronze.commit(_bronze_rows(spark, [("a", str(v), f"2024-01-01T0{v % 2}:0{v}:00.000Z")]), v)
         layers.run_to_end(layers.start_silver(spark, site))
-        layers.run_to_end(layers.start_live_gold(spark, site, compact_every=2))
-    gold = site.table(spark, "gold_txn_live")
-    assert gold.snapshots() == [2, 4]
-    assert _live(spark, site) == {("a", "2024-01-01-00"): 2, ("a", "2024-01-01-01"): 2}
-    every = {(r.customer_id, r.event_hour): r.no_of_txn for r in layers.current_live_counts(gold.read()).collect()}
-    assert every == _live(spark, site)
+        layers.run_to_end(layers.start_live_gold(spark, site))
+    added = {r.version: (r.event_hour, r.no_of_txn) for r in gold.read().where("version > 1").collect()}
+    assert added == {v + 1: (f"2024-01-01-0{v % 2}", 1) for v in range(1, 5)}
+    assert _live(spark, site) == {("a", "2024-01-01-00"): 2, ("a", "2024-01-01-01"): 7}
 
 
-def test_live_gold_reads_prune_to_the_batch_hours(spark, scratch):
+def test_alerts_come_once_when_a_count_grows_over_batches(spark, scratch):
     site = _site(scratch)
-    gold = site.table(spark, "gold_txn_live")
-    rows = [("a", f"2024-01-01-{h:02d}", 1) for h in range(24)] + [("b", None, 2)]
-    gold.commit(spark.createDataFrame(rows, "customer_id string, event_hour string, no_of_txn long"), 1)
-    wanted = F.col("event_hour").isin(["2024-01-01-03"]) | F.col("event_hour").isNull()
-    df = gold.read_from_snapshot(before=2).where(wanted)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(version" in plan and "event_hour" in plan.split("PartitionFilters:")[1].split("]")[0]
-    assert sorted((r.customer_id, r.event_hour) for r in df.collect()) == [("a", "2024-01-01-03"), ("b", None)]
+    site.declare_tables(spark)
+    hours = [["00"], ["00", "05"], ["00", "05"], ["05", "03"]]
+    for v, batch in enumerate(hours, start=1):
+        rows = [("a", f"{v}-{h}", f"2024-01-01T{h}:0{v}:00.000Z") for h in batch]
+        site.table(spark, "bronze_txn").commit(_bronze_rows(spark, rows), v)
+        layers.run_to_end(layers.start_silver(spark, site))
+        layers.run_to_end(layers.start_fraud_alerts(spark, site, 1))
+    alerts = site.table(spark, "fraud_alerts").read().collect()
+    assert sorted((r.event_hour, r.version) for r in alerts) == [("2024-01-01-00", 2), ("2024-01-01-05", 3)]

@@ -98,7 +98,7 @@ class BytePairs:
         np.minimum.at(later, right, merged)
         self._load("merges", {"left_tok": left, "right_tok": right, "merged": merged, "alone": later[merged] > merged})
         self._load("vocabulary", {"id": list(self._ranks.values()), "hex": [x.hex() for x in self._ranks]})
-        self.encoder = ChunkEncoder(self.encode_many, REMEMBERED, AT_ONCE)
+        self.encoder = ChunkEncoder(self.encode_many, REMEMBERED, AT_ONCE, before_signs=True)
 
     def _load(self, name: str, columns: dict) -> None:
         self._base.register("given", pa.table(columns))
@@ -158,6 +158,7 @@ def encode_byte_pairs(docs: DataFrame, ranks: str, pattern: str, id: str = "doc_
     """Token ids of whole texts by a rank file, each match of the split pattern on its own.
 
     ``ranks`` is a file of lines "base64 token, rank", present on every worker.
+    No match of ``pattern`` may hold a letter and, after it, a space or a sign.
     A worker keeps the merge table in an embedded database. Each distinct word
     becomes rows of (word, position, token); a recursive query joins neighbours
     with the merge table and contracts each word's leftmost pair of minimum

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -83,6 +84,9 @@ class Fingerprints:
 
 SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 28, 29, 30, 31, 32]] = True
+LETTERS, SIGNS = np.zeros(256, bool), np.zeros(256, bool)
+LETTERS[list(string.ascii_letters.encode())] = True
+SIGNS[list(string.punctuation.encode())] = True
 
 
 def word_starts(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,13 +109,14 @@ def word_starts(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     return first, end
 
 
-def chunk_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def chunk_starts(data: np.ndarray, starts: np.ndarray, before_signs: bool = False) -> np.ndarray:
     """Where the text can be cut so that a tokenizer splits each chunk as it splits the whole.
 
     Cuts lie at row starts and before an ASCII space or line end that follows a
     character other than white space; no pre-token and no normalisation
     reaches across such a place. After characters that may be Unicode white
-    space there is no cut.
+    space there is no cut. With ``before_signs``, cuts also lie between an ASCII
+    letter and an ASCII sign, for tokenizers that never join the two.
     """
     cut = (data == 32) | (data == 10)
     cut[:1] = False
@@ -121,6 +126,8 @@ def chunk_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     wide = at[data[at - 1] >= 128]
     two, three = data[np.maximum(wide - 2, 0)], data[np.maximum(wide - 3, 0)]
     cut[wide[(two == 0xC2) | (three == 0xE1) | (three == 0xE2) | (three == 0xE3)]] = False
+    if before_signs:
+        cut[1:] |= SIGNS[data[1:]] & LETTERS[before]
     filled = starts[:-1][starts[1:] > starts[:-1]]
     cut[filled] = True
     return np.flatnonzero(cut)

@@ -32,10 +32,14 @@ class ChunkEncoder:
     ``encode_many`` maps a list of strings to their lists of ids. Words repeat,
     so most chunks of a batch are known from earlier ones. A chunk is known by
     a 64-bit fingerprint together with its length and first eight bytes.
+    ``before_signs`` makes a word and the signs after it two chunks.
     """
 
-    def __init__(self, encode_many: Callable[[list[str]], list], remembered: int = REMEMBERED, at_once: int = AT_ONCE):
+    def __init__(
+        self, encode_many: Callable[[list[str]], list], remembered: int = REMEMBERED, at_once: int = AT_ONCE, before_signs: bool = False
+    ):
         self._encode_many, self._remembered, self._at_once = encode_many, remembered, at_once
+        self._before_signs = before_signs
         self._forget()
 
     def _forget(self) -> None:
@@ -70,7 +74,7 @@ class ChunkEncoder:
 
     def encode(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the rows end to end, and where each row's ids begin (one more entry than rows)."""
-        cuts = chunk_starts(data, starts)
+        cuts = chunk_starts(data, starts, self._before_signs)
         if not len(cuts):
             return np.zeros(0, np.uint32), np.zeros(len(starts), np.int64)
         ends = np.append(cuts[1:], len(data))

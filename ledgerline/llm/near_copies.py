@@ -17,7 +17,7 @@ from ledgerline.llm.work import saved, shuffle_partitions, without
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
-"""At similarity 0.8 a pair shares no band with probability 0.0002."""
+"""At similarity 0.8 a pair without repetition shares no band with probability 0.0002."""
 BLOCK = 1000
 """Texts compared with each other in one group; larger groups are compared block by block."""
 SLICE_BYTES = 1 << 20
@@ -97,6 +97,15 @@ def prob_min_hash(items: np.ndarray, weights: np.ndarray, bounds: np.ndarray, re
     return signature
 
 
+def repetition_weights(counts: np.ndarray) -> np.ndarray:
+    """A shingle's weight: 1 if it occurs once, and less than 1.25 however often it occurs.
+
+    Links are verified on sets, so a passage that one of two copies repeats
+    very often must not outweigh all that they share.
+    """
+    return 1.25 - 0.25 / counts
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's profile (a hash of its set of shingles) and its band hashes."""
     factors = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * GOLDEN) | np.uint64(1)
@@ -107,7 +116,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             filled = np.diff(bounds) > 0
             sums = np.concatenate([[0], np.cumsum(mixed(items + GOLDEN))]).astype(np.uint64)
             profile = mixed(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64))
-            bands = (prob_min_hash(items, counts, bounds, BANDS * ROWS) * factors).reshape(rows, BANDS, ROWS).sum(axis=2)
+            bands = (prob_min_hash(items, repetition_weights(counts), bounds, BANDS * ROWS) * factors).reshape(rows, BANDS, ROWS).sum(axis=2)
             bands = mixed(bands + np.arange(BANDS, dtype=np.uint64) * GOLDEN)
             offsets = np.concatenate([[0], np.cumsum(np.where(filled, BANDS, 0))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(

@@ -95,6 +95,15 @@ def test_near_copies_match_brute_force(spark, docs, nothing):
     assert kept.columns == docs.columns and {x.doc_id for x in kept.collect()} == set(brute_force_classes(odd_documents()).values())
 
 
+def test_a_passage_that_one_copy_repeats_hides_no_link(spark):
+    rows = []
+    for i in range(20):
+        text = " ".join(words(100 + i, 200))
+        rows += [(i, text, None, None, None), (100 + i, text + " say it over again now" * 300, None, None, None)]
+    found = near.near_copies(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {x.doc_id: x.class_id for x in found} == {x[0]: x[0] % 100 for x in rows}
+
+
 def test_groups_larger_than_a_block_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(near, "BLOCK", 5)
     rows = []

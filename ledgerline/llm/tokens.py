@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,8 @@ from ledgerline.llm.textarrays import Fingerprints, chunk_starts, flat_ranges, m
 
 REMEMBERED = 3_000_000
 """Chunks a worker remembers before it starts anew; bounds its memory, not the result."""
-SLICE_BYTES = 4 << 20
-AT_ONCE = 20_000
+SLICE_BYTES = 2 << 20
+AT_ONCE = 4_000
 
 
 def _leading_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -51,7 +52,10 @@ class ChunkEncoder:
         """Each chunk's entry, or -1."""
         if not len(self._prints):
             return np.full(len(prints), -1)
-        at = np.minimum(np.searchsorted(self._prints, prints), len(self._prints) - 1)
+        order = np.argsort(prints)  # a sorted search stays within the processor's cache
+        at = np.empty(len(prints), np.int64)
+        at[order] = np.searchsorted(self._prints, prints[order])
+        at = np.minimum(at, len(self._prints) - 1)
         return np.where((self._prints[at] == prints) & (self._leads[at] == leads), self._entries[at], -1)
 
     def _learn(self, texts: list[str], prints: np.ndarray, leads: np.ndarray) -> np.ndarray:
@@ -62,7 +66,7 @@ class ChunkEncoder:
             end, total = int(self._first[-1]), int(lengths.sum())
             if end + total > len(self._ids):
                 self._ids = np.concatenate([self._ids[:end], np.zeros(max(total, end // 2), np.uint32)])
-            self._ids[end : end + total] = np.fromiter((i for x in encoded for i in x), np.uint32, total)
+            self._ids[end : end + total] = np.fromiter(chain.from_iterable(encoded), np.uint32, total)
             self._first = np.concatenate([self._first, end + np.cumsum(lengths)])
         entries = np.arange(first, first + len(texts))
         order = np.argsort(prints)

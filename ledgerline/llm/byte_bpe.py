@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.textarrays import slices
 from ledgerline.llm.tokens import ChunkEncoder
-from ledgerline.llm.work import shuffle_partitions
+from ledgerline.llm.work import shuffle_partitions, tidy
 
 REMEMBERED = 1_200_000
 AT_ONCE = 25_000
@@ -180,7 +180,7 @@ def encode_byte_pairs(docs: DataFrame, ranks: str, pattern: str, id: str = "doc_
     rows = docs.select(docs[id].alias("id"), F.coalesce(docs[text], F.lit("")).alias("text"))
     spread = rows.repartition(shuffle_partitions(docs.sparkSession), F.xxhash64("id"))
     kind = docs.schema[id].dataType.simpleString()
-    return spread.mapInArrow(encode, f"id {kind}, ids binary").withColumnRenamed("id", id)
+    return spread.mapInArrow(tidy(encode), f"id {kind}, ids binary").withColumnRenamed("id", id)
 
 
 def decode_byte_pairs(encoded: DataFrame, ranks: str, pattern: str) -> DataFrame:
@@ -198,4 +198,4 @@ def decode_byte_pairs(encoded: DataFrame, ranks: str, pattern: str) -> DataFrame
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.binary())], [*rows.schema.names, "decoded"])
 
     fields = ", ".join(f"`{x.name}` {x.dataType.simpleString()}" for x in encoded.schema)
-    return encoded.mapInArrow(decode, f"{fields}, decoded binary")
+    return encoded.mapInArrow(tidy(decode), f"{fields}, decoded binary")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.textarrays import Fingerprints, mixed, slices, utf8_bytes, word_starts
-from ledgerline.llm.work import saved, shuffle_partitions, without
+from ledgerline.llm.work import saved, shuffle_partitions, tidy, without
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -197,7 +197,7 @@ def near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", similar
     ).withColumn("text_sha256", F.sha2("text", 256))
     signed = saved(
         whole.select("id", "text_sha256", "text").mapInArrow(
-            _sign, "id long, text_sha256 string, profile long, bands array<long>"
+            tidy(_sign), "id long, text_sha256 string, profile long, bands array<long>"
         ),
         "signatures",
     )
@@ -212,7 +212,7 @@ def near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", similar
         F.sha2("text", 256) == F.col("text_sha256")
     )
     sets = saved(
-        texts.select("profile", "component", "text").mapInArrow(_shingle_sets, "profile long, component long, items binary"),
+        texts.select("profile", "component", "text").mapInArrow(tidy(_shingle_sets), "profile long, component long, items binary"),
         "shingles",
     )
     sizes = sets.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))

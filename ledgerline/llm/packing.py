@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.textarrays import Fingerprints, mixed, slices, utf8_bytes, word_starts
 from ledgerline.llm.tokens import file_encoder
-from ledgerline.llm.work import saved, shuffle_partitions
+from ledgerline.llm.work import saved, shuffle_partitions, tidy
 
 AXES = 4
 BITS = 8
@@ -166,9 +166,9 @@ def pack_sequences(
 
     placed = docs.select(docs[id].cast("long").alias("id"), F.coalesce(docs[text], F.lit("")).alias("text"))
     # A range sort reads its input twice, first for the bounds; the places are computed once.
-    placed = saved(placed.mapInArrow(place, "id long, text string, curve long"), "places")
+    placed = saved(placed.mapInArrow(tidy(place), "id long, text string, curve long"), "places")
     ordered = placed.repartitionByRange(shuffle_partitions(docs.sparkSession), "curve", F.xxhash64("id"))
-    pieces = ordered.sortWithinPartitions("curve", F.xxhash64("id")).drop("curve").mapInArrow(pack, PIECE_SCHEMA)
+    pieces = ordered.sortWithinPartitions("curve", F.xxhash64("id")).drop("curve").mapInArrow(tidy(pack), PIECE_SCHEMA)
     return pieces.select(
         F.when(F.col("id") != NO_ID, F.col("id")).alias(id), *[x for x in pieces.columns if x != "id"]
     )

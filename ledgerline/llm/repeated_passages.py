@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.textarrays import Fingerprints, flat_ranges, mixed, utf8_bytes
-from ledgerline.llm.work import saved, shuffle_partitions
+from ledgerline.llm.work import saved, shuffle_partitions, tidy
 
 LENGTH = 200
 BLOCK_BYTES = 4 << 20
@@ -223,7 +223,7 @@ def _with_passages(docs: DataFrame, text: str, length: int, finish, schema) -> D
     spark = docs.sparkSession
     column, ranges = docs.columns.index(text), shuffle_partitions(spark)
     blocks = saved(
-        docs.mapInArrow(lambda x: _pack_blocks(x, column), "block long, rows binary"), "blocks",
+        docs.mapInArrow(tidy(lambda x: _pack_blocks(x, column)), "block long, rows binary"), "blocks",
         **{"compression": "none", "parquet.block.size": str(8 << 20), "parquet.block.size.row.check.min": "1", "parquet.page.size.row.check.min": "1"},
     )
 
@@ -248,9 +248,9 @@ def _with_passages(docs: DataFrame, text: str, length: int, finish, schema) -> D
                 repeats = _received(positions.second_keys(states)[1], None, two.as_py()) == SHARED
                 yield from finish(rows, positions, positions.covered(states, repeats)).to_batches()
 
-    one = _answers(blocks.mapInArrow(first, KEYS_SCHEMA), "one")
-    two = _answers(blocks.join(one, "block").mapInArrow(second, KEYS_SCHEMA), "two")
-    return blocks.join(one.join(two, "block", "left"), "block", "left").mapInArrow(last, schema)
+    one = _answers(blocks.mapInArrow(tidy(first), KEYS_SCHEMA), "one")
+    two = _answers(blocks.join(one, "block").mapInArrow(tidy(second), KEYS_SCHEMA), "two")
+    return blocks.join(one.join(two, "block", "left"), "block", "left").mapInArrow(tidy(last), schema)
 
 
 def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.textarrays import slices
 from ledgerline.llm.tokens import file_encoder
-from ledgerline.llm.work import saved, shuffle_partitions
+from ledgerline.llm.work import saved, shuffle_partitions, tidy
 
 LONGEST_CODE = 20
 STEP = 256
@@ -155,7 +155,7 @@ def write_token_files(
         .repartitionByRange(shuffle_partitions(spark), "id")
         .sortWithinPartitions("id")
     )
-    raw = saved(ordered.mapInArrow(lambda x: _blocks(x, tokenizer, end_id), RAW_SCHEMA), "ids", compression="zstd")
+    raw = saved(ordered.mapInArrow(tidy(lambda x: _blocks(x, tokenizer, end_id)), RAW_SCHEMA), "ids", compression="zstd")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(0, np.int64)

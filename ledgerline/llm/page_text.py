@@ -7,6 +7,7 @@ import re
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,16 +30,25 @@ ENDS_BEFORE = {
 }
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORDS = re.compile(r"[a-z]+")
-# Words in class, id and role values that tell what a part of a page is for.
+# Words in class, id and role values that name text beside the article: an article inside such a part isn't the page's own.
 ASIDE_NAMES = set(
     "ad ads adv advert advertisement advertisements banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
-    "footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notification overlay pager pagination "
-    "popup promo promoted promotion recommended related replies reply respond search share sharing sidebar signup skip social "
-    "sponsor sponsored subscribe subscription toolbar widget".split()
+    "footer gdpr menu nav navbar navigation newsletter notice notification pager pagination promo promoted promotion recommended "
+    "related replies reply respond share sharing signup skip sponsor sponsored subscribe subscription".split()
+)
+# Words that name parts of a layout, which may hold the article too.
+LAYOUT_NAMES = {"header", "login", "masthead", "modal", "overlay", "popup", "search", "sidebar", "social", "toolbar", "widget"}
+# Words that leave the meaning of the others in a name as it is: "site-footer", "related-posts".
+PLAIN_WORDS = set(
+    "area article articles bar block body bottom box button buttons entry form icons item items link links list main media post posts "
+    "primary section secondary site story stories text title top".split()
 )
 CONTENT_NAMES = {"article", "articlebody", "content", "entry", "main", "maincontent", "post", "story"}
-ASIDE_TAGS = {"nav", "footer", "aside", "form", "menu", "button", "dialog", "fieldset", "option"}
-FIXED = 6.0
+ASIDE_TAGS = {"nav", "footer", "aside", "menu", "button", "dialog", "option"}
+# Some pages are one form as a whole, so the text in a form speaks for itself.
+FORM_TAGS = {"form", "fieldset"}
+FIXED, ASIDE, LAYOUT = 6.0, 2.5, 1.5
+"""What elements say of their text, by kind. Text and neighbours can outweigh all but the first."""
 NEXT, SIBLING = 0.5, 0.5
 """Cost of a border between two blocks that follow each other, and more if they have one parent."""
 
@@ -51,19 +61,35 @@ class Block:
     """Above 0: what it costs to call the block boilerplate. Below 0: to call it content."""
 
 
+@lru_cache(1 << 14)
+def _named(name: str) -> float:
+    """What one class, id or role says as a whole: above 0 content, below 0 boilerplate, 0 nothing."""
+    words = set(WORDS.findall(name.lower()))
+    aside = words & (ASIDE_NAMES | LAYOUT_NAMES)
+    if words & CONTENT_NAMES and aside <= {"header"}:
+        return FIXED
+    if not aside or words - aside - PLAIN_WORDS:
+        return 0.0
+    return -ASIDE if aside & ASIDE_NAMES else -LAYOUT
+
+
 def _purpose(tag: str, attributes: str, inherited: float) -> float:
     """What an element says of its text: above 0 content, below 0 boilerplate."""
-    if tag in ASIDE_TAGS or (tag == "header" and inherited <= 0):
+    if tag in ASIDE_TAGS:
         return -FIXED
-    names = set()
+    named = [0.0]
     if attributes and "=" in attributes:
-        for found in NAMED.findall(attributes):
-            names.update(WORDS.findall("".join(found).lower()))
-    if names & ASIDE_NAMES and tag not in ("body", "html"):
+        named += [_named(name) for found in NAMED.findall(attributes) for name in "".join(found).split()]
+    content, aside = max(named) > 0, min(named)
+    if tag == "header" and inherited <= 0 and not content:
         return -FIXED
-    if inherited > -FIXED and (tag in ("article", "main") or names & CONTENT_NAMES):
+    if tag in ("article", "main") and inherited > -ASIDE and (content or aside > -ASIDE):
+        return FIXED
+    if aside < 0 and tag not in ("body", "html"):
+        return inherited if content else min(inherited, aside)
+    if content and inherited > -LAYOUT:
         return FIXED
-    return inherited
+    return min(inherited, 0.0) if tag in FORM_TAGS else inherited
 
 
 def page_blocks(page: str) -> list[Block]:

@@ -33,6 +33,40 @@ def test_main_text_leaves_out_what_is_not_the_article():
     assert main_text(None) == main_text("") == main_text("<p>") == main_text("<script>x") == ""
 
 
+# An invented article, and the parts around it that don't belong to it.
+HEADLINE = "<h1>River wall repaired</h1>"
+PARAGRAPHS = """<p>The town has repaired the old wall along the river, which had been leaking since the floods of last spring.</p>
+<p>Work took nine weeks.</p><p>Engineers expect the new stones to hold for a century, provided that the drains behind them are cleaned each year.</p>"""
+ARTICLE_TEXT = """River wall repaired
+The town has repaired the old wall along the river, which had been leaking since the floods of last spring.
+Work took nine weeks.
+Engineers expect the new stones to hold for a century, provided that the drains behind them are cleaned each year."""
+MENU, FOOT = "<nav><a href=/>Home</a></nav>", "<footer>All rights reserved.</footer>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<form id=aspnetForm>{MENU}<article>{HEADLINE}{PARAGRAPHS}</article>{FOOT}</form>",
+        f"<form id=aspnetForm>{MENU}<div>{HEADLINE}{PARAGRAPHS}</div>{FOOT}</form>",
+        f'{MENU}<div class="has-sidebar"><div>{HEADLINE}{PARAGRAPHS}</div></div>{FOOT}',
+        f'{MENU}<div class="content-sidebar-wrap"><main>{HEADLINE}{PARAGRAPHS}</main><div class="sidebar"><a href=/>More</a></div></div>{FOOT}',
+        f'{MENU}<article class="post category-social">{HEADLINE}{PARAGRAPHS}</article>{FOOT}',
+        f'{MENU}<article class="post"><div class="entry-header">{HEADLINE}</div>{PARAGRAPHS}</article>{FOOT}',
+        f'{MENU}<header class="entry-header">{HEADLINE}</header><div class="entry-content">{PARAGRAPHS}</div>{FOOT}',
+        f'{MENU}<div class="widget"><article>{HEADLINE}{PARAGRAPHS}</article></div>{FOOT}',
+    ],
+)
+def test_an_article_outweighs_the_layout_around_it(page):
+    assert main_text(page) == ARTICLE_TEXT
+
+
+@pytest.mark.parametrize("name", ["comments", "post-comments", "comments-area", "related-posts", "cookie_notice", "ad"])
+def test_long_texts_beside_the_article_stay_out(name):
+    aside = f'<div class="{name}"><article><p>{"These are other words than those of the article. " * 6}</p></article></div>'
+    assert main_text(f"{MENU}<article>{HEADLINE}{PARAGRAPHS}</article>{aside}{FOOT}") == ARTICLE_TEXT
+
+
 def test_extraction_keeps_every_row_and_its_columns(spark):
     pages = prepared(spark).createDataFrame([(1, PAGE, "a"), (2, None, "b"), (None, "", None), (1, PAGE, "a")], "page_id long, html string, text string")
     found = extract_main_text(pages)

@@ -145,7 +145,7 @@ def page_blocks(page: str) -> list[Block]:
             in_link = not found[1]
         elif tag == "br":
             texts.append(" ")
-        elif tag in RAW and not found[1]:
+        elif tag in RAW and not found[1] and not (tag == "svg" and found[3].endswith("/")):
             end = RAW[tag].search(page, at)
             at = end.end() if end else len(page)
     close_block()

@@ -67,6 +67,10 @@ def test_long_texts_beside_the_article_stay_out(name):
     assert main_text(f"{MENU}<article>{HEADLINE}{PARAGRAPHS}</article>{aside}{FOOT}") == ARTICLE_TEXT
 
 
+def test_only_an_open_drawing_hides_what_follows():
+    assert main_text('<article><p>Before<svg width="1"/> and after.<svg><text>no</text></svg></article>') == "Before and after."
+
+
 def test_extraction_keeps_every_row_and_its_columns(spark):
     pages = prepared(spark).createDataFrame([(1, PAGE, "a"), (2, None, "b"), (None, "", None), (1, PAGE, "a")], "page_id long, html string, text string")
     found = extract_main_text(pages)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
@@ -26,6 +27,7 @@ WARC_SCHEMA = (
     "http_headers string, payload binary"
 )
 BATCH_BYTES = 4 << 20
+EMPTY_LINE = re.compile(rb"\n\r?\n")
 
 
 def _opened(content: pa.Scalar) -> memoryview:
@@ -68,11 +70,14 @@ def parse_arc(data: memoryview) -> Iterator[dict]:
 
 
 def payload_start(block: bytes) -> int:
-    """Where the body begins in an HTTP response; 0 if the block isn't one."""
+    """Where the body begins in an HTTP response, after the first empty line; 0 if the block isn't one.
+
+    Lines end in CR LF or, from some old servers, in LF alone.
+    """
     if not block.startswith(b"HTTP/"):
         return 0
-    found = block.find(b"\r\n\r\n")
-    return found + 4 if found >= 0 else len(block)
+    found = EMPTY_LINE.search(block)
+    return found.end() if found else len(block)
 
 
 def payload_digest(payload: bytes) -> str:
@@ -196,7 +201,7 @@ def convert_to_warc(records: DataFrame, path: str, rank_header: str) -> None:
 
 
 def http_header(headers: str, name: str) -> str | None:
-    for line in headers.split("\r\n")[1:]:
+    for line in headers.split("\n")[1:]:
         key, _, value = line.partition(":")
         if key.strip().lower() == name.lower():
             return value.strip()

@@ -116,6 +116,17 @@ def test_archives_convert_and_read_back(spark, version):
         assert row.payload is None if i != last else bytes(row.payload) == body
 
 
+def test_responses_with_bare_line_feeds_keep_their_bodies(spark, scratch):
+    blocks = [f"HTTP/1.0 200 OK\nX-Rank: {i}\n\n{x}".encode() for i, x in enumerate(["one page", "another\r\n\r\npage", "one page"])]
+    with open(os.path.join(scratch, "t.arc"), "wb") as out:
+        out.write(b"".join(f"http://example.com/{i} 192.0.2.1 19970105112233 text/html {len(x)}\n".encode() + x + b"\n" for i, x in enumerate(blocks)))
+    convert_to_warc(read_arc(prepared(spark), scratch), f"{scratch}/warc", "X-Rank")
+    found = sorted(read_warc(spark, f"{scratch}/warc").collect(), key=lambda x: x.url)
+    assert [x.type for x in found] == ["revisit", "response", "response"]
+    assert [x.payload and bytes(x.payload) for x in found] == [None, b"another\r\n\r\npage", b"one page"]
+    assert found[0].refers_to_id == found[2].record_id and found[0].http_headers == "HTTP/1.0 200 OK\nX-Rank: 0\n\n"
+
+
 def test_language_of_held_out_documents(spark, small_tables):
     docs = prepared(spark).read.parquet(f"{small_tables}/documents.parquet")
     held = F.crc32(docs["doc_id"].cast("string")) % 3 == 1

@@ -18,8 +18,12 @@ DIMS = 4096
 SAMPLE_PER_LANGUAGE = 400
 """Labelled texts per language that the centroids are fitted on; predictions cover every row."""
 CENTROIDS_PER_LANGUAGE = 3
-SLACK = 0.25
-"""A text is rejected if its cosine is below this share of the lowest one seen while fitting."""
+BETWEEN = 0.25
+"""Where a language's bound lies on the way from the usual affinity of texts in unlearned languages to that of its own."""
+SLACK = 0.85
+"""The bound is at most this share of the lowest affinity of a text in the language itself."""
+DOUBT = 0.2
+"""How much a text with few different n-grams gains in affinity, as chance weighs more there."""
 UNKNOWN = "und"
 SLICE_BYTES = 2 << 20
 
@@ -57,16 +61,17 @@ def ngram_counts(texts: pa.Array) -> Iterator[np.ndarray]:
 
 @dataclass(frozen=True)
 class Centroids:
-    """Unit centroids, their languages, the weight of each n-gram, and the lowest accepted cosine of each."""
+    """Unit centroids, their languages, the weight of each n-gram, and the lowest accepted affinity of each."""
 
     languages: list[str]
     centres: np.ndarray
     weights: np.ndarray
     floor: np.ndarray
 
-    def cosines(self, counts: np.ndarray) -> np.ndarray:
+    def nearest(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per text the nearest centroid, its cosine, and the text's affinity to it."""
         vectors = counts * self.weights
-        return _unit(vectors) @ self.centres.T
+        return _nearest(vectors, self.centres)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -74,6 +79,58 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.where(length > 0, length, 1)
 
 
+def _nearest(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per vector the nearest centre, the cosine, and the text's affinity to it.
+
+    The affinity is the centre's mean value over the text's n-grams, with an
+    allowance for chance. It tells languages apart where the cosine doesn't:
+    short texts and texts that repeat a word have low cosines in any language.
+    """
+    products = vectors @ centres.T
+    best = products.argmax(axis=1)
+    product = products[np.arange(len(best)), best]
+    length, total = np.sqrt((vectors * vectors).sum(axis=1)), vectors.sum(axis=1)
+    return best, product / np.where(length > 0, length, 1), (product + DOUBT * length) / np.where(total > 0, total, 1)
+
+
+def _weights(counts: np.ndarray) -> np.ndarray:
+    return (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
+
+
+def _centres(counts: np.ndarray, names: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All languages' centroids and the language of each."""
+    found = {x: _clusters(_unit(counts[names == x] * weights), CENTROIDS_PER_LANGUAGE) for x in sorted(set(names))}
+    return np.vstack(list(found.values())), np.array([x for x, own in found.items() for _ in own], dtype=object)
+
+
+def _bounds(counts: np.ndarray, names: np.ndarray, weights: np.ndarray, centres: np.ndarray, languages: np.ndarray) -> np.ndarray:
+    """The lowest accepted affinity to each centroid.
+
+    Each language in turn is left out of the fit; its texts then show how
+    close an unlearned language comes to the others.
+    """
+    foreign: dict[str, list[float]] = {x: [] for x in set(names)}
+    for out in sorted(foreign) if len(foreign) > 1 else ():
+        known = names != out
+        less = _weights(counts[known])
+        others, labels = _centres(counts[known], names[known], less)
+        vectors = counts[~known] * less
+        for x in set(labels):
+            foreign[x].append(float(np.median(_nearest(vectors, others[labels == x])[2])))
+    best, _, affinity = _nearest(counts * weights, centres)
+    bounds = {}
+    for x, seen in foreign.items():
+        # Texts nearer to another language are likely to have a wrong label.
+        own = affinity[(names == x) & (languages[best] == x) & (affinity > 0)]
+        if not len(own):
+            bounds[x] = 0.0
+            continue
+        usual = float(np.median(own))
+        other = max(seen, default=usual / 2)
+        bounds[x] = min(other + BETWEEN * (usual - other), SLACK * float(own.min()))
+    return np.array([bounds[x] for x in languages])
+
+
 def _clusters(vectors: np.ndarray, k: int) -> np.ndarray:
     """Spherical k-means from the vectors that lie farthest from those chosen before."""
     centres = _unit(vectors.mean(axis=0, keepdims=True))
@@ -126,18 +183,9 @@ def fit_language_centroids(
     if not len(names):
         return Centroids([], np.zeros((0, DIMS), np.float32), np.ones(DIMS, np.float32), np.zeros(0))
     counts = np.frombuffer(b"".join(found["counts"].to_pylist()), np.float32).reshape(-1, DIMS)
-    weights = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
-    vectors = _unit(counts * weights)
-    languages, centres, floor = [], [], []
-    for name in sorted(set(names)):
-        own = vectors[names == name]
-        found_centres = _clusters(own, CENTROIDS_PER_LANGUAGE)
-        languages += [name] * len(found_centres)
-        centres.append(found_centres)
-        filled = own[own.any(axis=1)]
-        lowest = float((filled @ found_centres.T).max(axis=1).min()) if len(filled) else 0.0
-        floor += [lowest * SLACK] * len(found_centres)
-    return Centroids(languages, np.vstack(centres).astype(np.float32), weights, np.array(floor))
+    weights = _weights(counts)
+    centres, languages = _centres(counts, names, weights)
+    return Centroids(languages.tolist(), centres.astype(np.float32), weights, _bounds(counts, names, weights, centres, languages))
 
 
 def language_of(model: Centroids):
@@ -145,26 +193,25 @@ def language_of(model: Centroids):
 
     ``lang`` is the language of the nearest centroid and ``score`` its cosine,
     0 to 1. Null texts and texts without a letter give "und" and 0. They are
-    rejected, and so is a text farther from its nearest centroid than the
-    model's bound. Without any learned language every text is "und".
+    rejected, and so is a text whose n-grams are farther from its nearest
+    centroid than the model's bound, as in languages that weren't learned. Without any learned language every text is "und".
     """
 
     @F.arrow_udf("lang string, score double, rejected boolean")
     def predict(texts: pa.Array) -> pa.Array:
         lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
         names = np.array([*model.languages, UNKNOWN], dtype=object)
-        nearest, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
+        nearest, score, affinity = np.full(len(texts), len(names) - 1), np.zeros(len(texts)), np.zeros(len(texts))
         floor = np.append(model.floor, 1.0)
         done = 0
         for counts in ngram_counts(texts) if model.languages else ():
-            cosines = model.cosines(counts)
-            best = cosines.argmax(axis=1)
-            nearest[done : done + len(best)] = best
-            score[done : done + len(best)] = np.clip(cosines[np.arange(len(best)), best], 0, 1)
-            done += len(best)
+            here = slice(done, done + len(counts))
+            nearest[here], score[here], affinity[here] = model.nearest(counts)
+            done += len(counts)
+        score = np.clip(score, 0, 1)
         nearest[~lettered], score[~lettered] = len(names) - 1, 0.0
         return pa.StructArray.from_arrays(
-            [pa.array(names[nearest].tolist(), pa.string()), pa.array(score), pa.array(score < floor[nearest])],
+            [pa.array(names[nearest].tolist(), pa.string()), pa.array(score), pa.array(affinity < floor[nearest])],
             ["lang", "score", "rejected"],
         )
 

@@ -141,6 +141,28 @@ def test_language_of_held_out_documents(spark, small_tables):
     assert {x.p.lang for x in odd.select(language_of(nothing)("text").alias("p")).collect()} == {"und"}
 
 
+# Invented news in Italian and Polish, which no labelled document is written in.
+UNLEARNED = [
+    "La città ha riparato il vecchio muro lungo il fiume, che perdeva acqua dalle piene della scorsa primavera. "
+    "Gli ingegneri si aspettano che le nuove pietre durino un secolo, purché gli scarichi vengano puliti ogni anno.",
+    "Miasto naprawiło stary mur wzdłuż rzeki, który przeciekał od powodzi zeszłej wiosny. Inżynierowie oczekują, że nowe "
+    "kamienie wytrzymają sto lat, pod warunkiem że odpływy będą czyszczone każdego roku.",
+]
+
+
+def test_unlearned_languages_in_latin_script_are_rejected(spark, small_tables):
+    docs = prepared(spark).read.parquet(f"{small_tables}/documents.parquet")
+    held = F.crc32(docs["doc_id"].cast("string")) % 3 == 1
+    model = fit_language_centroids(docs, ~held)
+    assert docs.where(held & language_of(model)("text")["rejected"]).count() == 0
+    texts = spark.createDataFrame([(x,) for x in UNLEARNED], "text string")
+    assert texts.where(language_of(model)("text")["rejected"]).count() == len(UNLEARNED)
+    french = docs["lang"] == "fr"
+    model = fit_language_centroids(docs, ~french)
+    found = docs.where(french).select(language_of(model)("text")["rejected"].alias("rejected")).collect()
+    assert np.mean([x.rejected for x in found]) > 0.9
+
+
 def test_neighbours_have_exact_distances_and_high_recall(spark, monkeypatch):
     random_ = np.random.default_rng(3)
     centres = random_.normal(size=(20, 16))

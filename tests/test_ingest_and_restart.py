@@ -108,4 +108,16 @@ def test_positions_list_every_main_site_at_any_time(spark, small_tables):
 
 def test_captured_headers_are_reused(spark, small_tables, odd_tables, scratch):
     first = sources.csv_schema_capture(spark, small_tables, f"{scratch}/headers").collect()
-    assert sorted(sources.csv_schema_capture(spark, odd_tables, f"{scratch}/headers").collect()) == sorted(first)
+    known = {x.file_name for x in first}
+    new = [x for x in sources.csv_schema_capture(spark, odd_tables).collect() if x.file_name not in known]
+    assert sorted(sources.csv_schema_capture(spark, odd_tables, f"{scratch}/headers").collect()) == sorted(first + new)
+
+
+def test_headers_of_new_files_join_the_captured_ones(spark, small_tables, scratch):
+    lines = spark.read.parquet(f"{small_tables}/landing_lines.parquet")
+    last = lines.agg({"file_name": "max"}).first()[0]
+    lines.where(lines["file_name"] != last).write.parquet(f"{scratch}/earlier/landing_lines.parquet")
+    first = sources.csv_schema_capture(spark, f"{scratch}/earlier", f"{scratch}/headers").collect()
+    for _ in range(2):
+        found = sources.csv_schema_capture(spark, small_tables, f"{scratch}/headers").collect()
+        assert {x.file_name for x in found} - {x.file_name for x in first} == {last} and len(found) == len(first) + 1

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import byte_bpe, exact_copies, language, near_copies, neighbours, packing, page_text, repeated_passages, token_files
+from ledgerline.llm import (
+    byte_bpe, exact_copies, hard_negatives, language, near_copies, neighbours, packing, page_text, repeated_passages, shared_lines, token_files,
+)
 from ledgerline.llm.work import prepared
 from ledgerline.session import new_work_dir
 from ledgerline.sources.tables import read_table
@@ -100,6 +102,21 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pack(_documents(spark, tables_dir))
 
 
+def anchor_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, with a seventh of the labels moved on by one."""
+    vectors = read_table(prepared(spark), tables_dir, "embeddings")
+    label = F.when(vectors["vec_id"] % 7 == 0, (vectors["label"] + 1) % 10).otherwise(vectors["label"])
+    vectors = vectors.select("vec_id", "embedding", label.alias("label"))
+    return hard_negatives.hard_negatives(vectors, vectors["vec_id"] % 100 == 0)
+
+
+def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines every document has and loses because ten documents share them, and a digest of the rest."""
+    return shared_lines.shared_lines(_documents(spark, tables_dir)).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def pack(docs: DataFrame) -> DataFrame:
     pieces = packing.pack_sequences(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0)
     return pieces.select(

@@ -86,6 +86,10 @@ ALERT_SCHEMA = StructType(
     [StructField("customer_id", StringType()), StructField("event_hour", StringType())]
 )
 
+BURST_ALERT_SCHEMA = StructType(
+    [StructField("customer_id", StringType()), StructField("id", StringType()), StructField("event_time", TimestampType())]
+)
+
 TRACKER_COLUMNS = [
     "ingestion_file",
     "primary_bronze_version",

@@ -20,14 +20,16 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions import hour_label
 from ledgerline.operators.cleanse import quarantine_bad_rows, silver_cleanse
 from ledgerline.operators.counts import hourly_txn_counts
+from ledgerline.recovery.cursor import files_not_ingested
 from ledgerline.sources.landing_csv import read_landing_files
+from ledgerline.streaming.bursts import burst_alerts
 from ledgerline.streaming.site import Site
 from ledgerline.streaming.versioned import FileSystem, VersionedTable
 
@@ -121,6 +123,15 @@ def _versioned_sink(
     base = version_base(spark, site, stream, sink)
     fs = FileSystem(spark, site.audit)
 
+    def version_before(batch_id: int) -> int:
+        """The newest version when the batch began, by the audit record of the batch before it."""
+        if batch_id == 0:
+            return base
+        record = _audit_path(site, stream, batch_id - 1)
+        if fs.exists(record):
+            return json.loads(fs.read_text(record))["sink_version"]
+        return max((v for v in sink.versions() if v < base + 1 + batch_id), default=0)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = base + 1 + batch_id
         batch.persist()
@@ -139,7 +150,7 @@ def _versioned_sink(
         finally:
             batch.unpersist()
         record = {
-            "sink_version": max((v for v in sink.versions() if v <= version), default=0),
+            "sink_version": version if sink.has_version(version) else version_before(batch_id),
             "source_position": source_position,
             "tag": json.dumps({"stream": stream, "batch_id": batch_id}) if tag else None,
             "row_count": row_count,
@@ -178,27 +189,49 @@ def landing_files(spark: SparkSession, landing_dir: str, max_files: int = MAX_FI
     )
 
 
-def start_bronze(spark: SparkSession, site: Site, trigger: Trigger = CATCH_UP,
-                 after_file: str | None = None, max_files: int = MAX_FILES_PER_BATCH) -> StreamingQuery:
+def _file_name(path: str) -> Column:
+    return F.element_at(F.split(path, "/"), -1)
+
+
+def _held_files(spark: SparkSession, site: Site, stream: str, bronze: VersionedTable) -> DataFrame:
+    """The landing files that bronze held when the stream first started, listed once and saved beside its version base."""
+    path = f"{site.stream_meta(stream)}/held_files"
+    if not FileSystem(spark, path).exists(f"{path}/_SUCCESS"):
+        held = bronze.read(upto=version_base(spark, site, stream, bronze)).select("source_file")
+        held.where("source_file IS NOT NULL").distinct().write.mode("overwrite").parquet(path)
+    return spark.read.schema("source_file STRING").parquet(path)
+
+
+def start_bronze(spark: SparkSession, site: Site, trigger: Trigger = CATCH_UP, after_file: str | None = None,
+                 max_files: int = MAX_FILES_PER_BATCH, only_missing: bool = False, empty_text: bool = True) -> StreamingQuery:
     """Ingest landing files into bronze, one version per batch, restart-safe.
 
     Each batch reads its few files by their own headers, so files with swapped
-    or added columns lose and misplace nothing. ``after_file`` makes a standby
-    take only files named after the cursor of its recovery point.
+    or added columns lose and misplace nothing; every column name seen is
+    saved with the site. Two ways to continue from copied tables: ``after_file``
+    takes only files named after the cursor of a recovery point;
+    ``only_missing`` takes every file that the copied bronze doesn't hold,
+    also one that came late under an earlier name. ``empty_text`` keeps a
+    quoted empty field as empty text instead of null.
     """
     stream = site.stream_name("bronze")
     sink = site.table(spark, "bronze_txn")
     site.declare_tables(spark)
     source = landing_files(spark, site.landing, max_files)
     if after_file is not None:
-        source = source.where(F.element_at(F.split("path", "/"), -1) > F.lit(after_file))
+        source = source.where(_file_name("path") > F.lit(after_file))
+    if only_missing:
+        source = files_not_ingested(source.withColumn("source_file", _file_name("path")), _held_files(spark, site, stream, sink))
 
     def build(batch: DataFrame, version: int) -> DataFrame:
-        return read_landing_files(spark, [r.path for r in batch.collect()])
+        paths = sorted(r.path for r in batch.collect())
+        return read_landing_files(spark, paths, site.schema_location, empty_text)
+
+    def position(batch: DataFrame, version: int) -> tuple[str | None, None]:
+        names = [r.path.rsplit("/", 1)[-1] for r in batch.collect()]
+        return (json.dumps({"file": max(names)}) if names else None), None
 
-    # The file cursor of a recovery point is derived from the copied bronze rows
-    # (their greatest source_file), so batches record no position of their own.
-    handle = _versioned_sink(spark, site, stream, sink, build, _no_position)
+    handle = _versioned_sink(spark, site, stream, sink, build, position)
 
     return _start(source.writeStream.foreachBatch(handle), trigger, stream, site.checkpoint(stream))
 
@@ -256,6 +289,29 @@ def start_live_gold(spark: SparkSession, site: Site, trigger: Trigger = CATCH_UP
     return _start(source.writeStream.foreachBatch(handle), trigger, stream, site.checkpoint(stream))
 
 
+def start_unique_gold(spark: SparkSession, site: Site, trigger: Trigger = CATCH_UP,
+                      after_version: int | None = None) -> StreamingQuery:
+    """Count every transaction once per customer and hour, however often and however late files resend it.
+
+    Stream state (in RocksDB) remembers each (customer, hour, id) for good, so
+    it grows with the transactions, not with their copies. A version holds
+    what its batch adds; ``current_live_counts`` adds the versions up.
+    """
+    enable_rocksdb_state(spark)
+    stream = site.stream_name("unique")
+    site.declare_tables(spark)
+    source = site.table(spark, "silver_txn").read_stream(after=after_version)
+    keys = source.select("customer_id", hour_label("event_time").alias("event_hour"), "id")
+    gold = site.table(spark, "gold_txn_unique")
+
+    def build(batch: DataFrame, version: int) -> DataFrame:
+        return batch.groupBy("customer_id", "event_hour").agg(F.count(F.lit(1)).alias("no_of_txn"))
+
+    handle = _versioned_sink(spark, site, stream, gold, build, _no_position)
+    writer = keys.dropDuplicates().writeStream.outputMode("append").foreachBatch(handle)
+    return _start(writer, trigger, stream, site.checkpoint(stream))
+
+
 # -- window gold ----------------------------------------------------------------
 
 
@@ -321,6 +377,22 @@ def start_fraud_alerts(spark: SparkSession, site: Site, threshold: int, trigger:
     return _start(writer, trigger, stream, site.checkpoint(stream))
 
 
+def start_burst_alerts(spark: SparkSession, site: Site, threshold: int, trigger: Trigger = CATCH_UP,
+                       after_version: int | None = None) -> StreamingQuery:
+    """Alert each transaction once, when its customer has made more than ``threshold`` in the hour that ends with it.
+
+    Unlike hourly counts this also catches bursts that cross a clock hour. A
+    transaction that arrives late counts for the later ones within its hour.
+    """
+    enable_rocksdb_state(spark)
+    stream = site.stream_name("bursts")
+    site.declare_tables(spark)
+    source = site.table(spark, "silver_txn").read_stream(after=after_version)
+    handle = _versioned_sink(spark, site, stream, site.table(spark, "burst_alerts"), lambda b, v: b, _no_position)
+    writer = burst_alerts(source, threshold).writeStream.outputMode("append").foreachBatch(handle)
+    return _start(writer, trigger, stream, site.checkpoint(stream))
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for a catch-up run to stop, or drain a continuous run and stop it."""
     if query.isActive:

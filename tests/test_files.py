@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from ledgerline.recovery.cursor import files_not_ingested, rows_after_file
+from ledgerline.sources.landing_csv import read_landing_files, remember_columns
 from ledgerline.sources.exports import write_bucket_files
 from ledgerline.sources.inventory import list_files
 from ledgerline.sources.json_source import read_source_json
@@ -71,16 +72,15 @@ def test_cursor_and_anti_join_resume(spark):
     assert rows_after_file(landing, "2024-01-01-02.csv").where(F.col("n") > 0).count() == 0
 
 
-def test_schema_capture_saves_once_and_reuses(spark, scratch):
-    from ledgerline.sources.landing_csv import capture_schema
-
+def test_saved_columns_grow_with_the_headers(spark, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
-    # Files made up for the test: the first header starts with a byte-order mark.
-    with open(os.path.join(landing, "2024-01-01-00.csv"), "w", encoding="utf-8") as f:
-        f.write("\ufeffamount,id\n1,a\n")
     location = os.path.join(scratch, "schemas", "landing.json")
-    assert capture_schema(spark, landing, location) == ["amount", "id"]
-    with open(os.path.join(landing, "2024-01-01-01.csv"), "w", encoding="utf-8") as f:
-        f.write("id,amount,channel\nb,2,web\n")
-    assert capture_schema(spark, landing, location) == ["amount", "id"]
+    # Files made up for the test: the first header starts with a byte-order mark, the second adds a column.
+    texts = {"2024-01-01-00.csv": "\ufeffamount,id\n1,a\n", "2024-01-01-01.csv": "id,amount,channel\nb,2,web\n"}
+    for (name, text), saved in zip(texts.items(), (["amount", "id"], ["amount", "id", "channel"])):
+        path = os.path.join(landing, name)
+        with open(path, "w", encoding="utf-8") as f:
+            f.write(text)
+        assert read_landing_files(spark, [path], location).count() == 1
+        assert remember_columns(spark, location, []) == saved

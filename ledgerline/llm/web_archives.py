@@ -21,7 +21,7 @@ ARC_FIELDS = {
     b"1": ("url", "ip", "date", "mime", "length"),
     b"2": ("url", "ip", "date", "mime", "status", "checksum", "location", "offset", "filename", "length"),
 }
-ARC_SCHEMA = "url string, ip string, date string, mime string, place string, block binary"
+ARC_SCHEMA = "url string, ip string, date string, mime string, place string, skipped long, block binary"
 WARC_SCHEMA = (
     "record_id string, type string, url string, date string, refers_to_id string, payload_digest string, "
     "http_headers string, payload binary"
@@ -47,26 +47,57 @@ def _line(data: memoryview, at: int) -> tuple[bytes, int]:
         size *= 4
 
 
+def _header(line: bytes, fields: tuple[str, ...]) -> dict[str, str] | None:
+    """The fields of a record's header line; None if the line isn't one."""
+    spaces = 4 if line.startswith(b"filedesc:") and line.count(b" ") == 4 else len(fields) - 1
+    values = line.decode("utf-8", "replace").rsplit(" ", spaces)
+    if len(values) <= spaces or not (values[2].isdecimal() and values[-1].isdecimal()):
+        return None
+    return dict(zip(fields, values)) | {"length": values[-1]}
+
+
+def _next_header(data: memoryview, at: int, end: int, fields: tuple[str, ...]) -> int:
+    """Where the next header line begins between ``at`` and ``end``; ``end`` if there is none."""
+    while at < end:
+        begin = at
+        line, at = _line(data, at)
+        if _header(line, fields) is not None:
+            return begin
+    return end
+
+
 def parse_arc(data: memoryview) -> Iterator[dict]:
     """Records of an ARC file of version 1 or 2, by their header lines and declared lengths.
 
-    The file's own description record isn't returned. The last record of a
-    broken file has the bytes that are there.
+    The file's own description record isn't returned. Broken places don't end
+    the job: lines that should be headers and aren't are passed over, and the
+    next record tells how many bytes that were (``skipped``). A record whose
+    declared length reaches over the next header ends there. The last record
+    of a broken file has the bytes that are there.
     """
-    fields, at = ARC_FIELDS[b"1"], 0
+    fields, at, skipped = ARC_FIELDS[b"1"], 0, 0
     while at < len(data):
         begin = at
         line, at = _line(data, at)
         if not line:
             continue
+        header = _header(line, fields)
+        if header is None:
+            skipped += at - begin
+            continue
         described = line.startswith(b"filedesc:")
         if described:
             fields = ARC_FIELDS.get(_line(data, at)[0][:1], fields)
-        values = line.decode("utf-8", "replace").rsplit(" ", (4 if described and line.count(b" ") == 4 else len(fields) - 1))
-        length = int(values[-1])
+        end = at + int(header["length"])
+        after = end
+        while after < len(data) and data[after] in b"\r\n":
+            after += 1
+        if end > len(data) or (after < len(data) and _header(_line(data, after)[0], fields) is None):
+            end = _next_header(data, at, min(end, len(data)), fields)
         if not described:
-            yield dict(zip(fields, values)) | {"place": str(begin), "block": bytes(data[at : at + length])}
-        at += length
+            yield header | {"place": str(begin), "skipped": skipped, "block": bytes(data[at:end])}
+            skipped = 0
+        at = end
 
 
 def payload_start(block: bytes) -> int:
@@ -197,7 +228,7 @@ def convert_to_warc(records: DataFrame, path: str, rank_header: str) -> None:
 
     named = records.mapInArrow(name, f"{ARC_SCHEMA}, record_id string").join(revisits, "record_id", "left")
     lines = named.mapInArrow(write, "value binary").select(F.col("value").cast("string"))
-    lines.write.option("compression", "gzip").text(path)
+    lines.write.options(**{"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}).text(path)
 
 
 def http_header(headers: str, name: str) -> str | None:

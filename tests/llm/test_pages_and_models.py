@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm import neighbours
 from ledgerline.llm.language import fit_language_centroids, language_of
 from ledgerline.llm.page_text import extract_main_text, main_text, minimum_cut
-from ledgerline.llm.web_archives import convert_to_warc, payload_digest, read_arc, read_warc
+from ledgerline.llm.web_archives import convert_to_warc, parse_arc, payload_digest, read_arc, read_warc
 from ledgerline.llm.work import prepared
 from tests.llm.texts import SCHEMA, odd_documents
 
@@ -96,6 +96,29 @@ def arc_record(url: str, body: bytes, rank: int | None, version: int) -> bytes:
     return f"{url} 192.0.2.1 20230105112233 {between} {length}\n".encode() + head + body + b"\n"
 
 
+@pytest.mark.parametrize("version", [1, 2])
+def test_broken_places_in_an_archive_cost_no_other_record(version):
+    """Archives made up for the test, with stray lines and wrong lengths."""
+    bodies = [b"first page", b"second\npage of two lines", b"third"]
+    whole = [arc_record(f"http://example.com/{i}", x, i, version) for i, x in enumerate(bodies)]
+    described = b"filedesc://t.arc 0.0.0.0 20230101000000 text/plain 4\n%d 0\n\n" % version
+    length = len(next(parse_arc(memoryview(described + whole[1])))["block"])
+    resized = lambda n: whole[1].replace(b" %d\n" % length, b" %d\n" % n, 1)
+    cases = {
+        b"".join(whole): ([0, 0, 0], None),
+        whole[0] + b"a stray line\n" + whole[1] + whole[2]: ([0, 13, 0], None),
+        whole[0] + resized(length + 40) + whole[2]: ([0, 0, 0], None),
+        whole[0] + resized(length - 3) + whole[2]: ([0, 0, 4], length - 3),
+    }
+    for data, (skipped, cut) in cases.items():
+        found = list(parse_arc(memoryview(described + data)))
+        assert [x["skipped"] for x in found] == skipped
+        assert [x["url"] for x in found] == [f"http://example.com/{i}" for i in range(3)]
+        blocks = [x["block"].rstrip(b"\n") for x in found]
+        assert blocks[0].endswith(bodies[0]) and blocks[2].endswith(bodies[2])
+        assert len(blocks[1]) == cut if cut else blocks[1].endswith(bodies[1])
+
+
 @pytest.mark.parametrize("version", [1, 2])
 def test_archives_convert_and_read_back(spark, version):
     folder = tempfile.mkdtemp(prefix="run-")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import hour_label
 
 QUANTILES = [0.5, 0.9, 0.99, 0.999]
+SKETCH_BITS = 14
 
 
 def approx_hourly_active_customers(timed: DataFrame, method: str = "exact", rsd: float = 0.01) -> DataFrame:
@@ -31,6 +32,30 @@ def approx_hourly_active_customers(timed: DataFrame, method: str = "exact", rsd:
     return pairs.groupBy("event_hour").agg(F.count(F.lit(1)).cast("double").alias("approx_customers"))
 
 
+def hourly_customer_summaries(timed: DataFrame) -> DataFrame:
+    """One HyperLogLog sketch of the active customers per clock hour: hour (since 1970), customers.
+
+    A sketch takes up to 16 KB, however many customers it has seen, and counts
+    up to about a thousand customers exactly.
+    """
+    hour = F.floor(F.unix_seconds("event_time") / 3600).alias("hour")
+    return timed.where("event_time IS NOT NULL AND customer_id IS NOT NULL").groupBy(hour).agg(
+        F.hll_sketch_agg("customer_id", F.lit(SKETCH_BITS)).alias("customers")
+    )
+
+
+def active_customers_by_span(summaries: DataFrame, hours: int = 24) -> DataFrame:
+    """Distinct customers in the ``hours`` clock hours that end with each stored hour, within about 1%.
+
+    Reads only the summaries: each one joins the spans that it belongs to, so
+    a customer who is active in several hours of a span counts once.
+    """
+    later = F.explode(F.sequence(F.col("hour"), F.col("hour") + (hours - 1))).alias("hour")
+    spans = summaries.select(later, "customers").join(summaries.select("hour"), "hour", "left_semi")
+    found = spans.groupBy("hour").agg(F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("active_customers"))
+    return found.select(hour_label(F.timestamp_seconds(F.col("hour") * 3600)).alias("event_hour"), "active_customers")
+
+
 def approx_count_quantiles(counts: DataFrame, quantiles: list[float] = QUANTILES,
                            accuracy: int = 10_000) -> DataFrame:
     """Quantiles of customer-hour counts (null hours left out), rank error at most 1/``accuracy``.

@@ -293,3 +293,22 @@ def backup_bronze_only_point(
     positions = _positions(spark, tables_dir, at)
     return points.bronze_backup_point(positions, main)
 
+
+
+FAILOVER_FILE_AUDIT_SQL = """
+WITH points AS (SELECT site, replace(site, '_standby', '_main') AS main, max(primary_bronze_version) AS last
+                FROM offset_tracker WHERE site LIKE '%\\_standby' ESCAPE '\\' GROUP BY site),
+cuts AS (SELECT p.*, (SELECT max(commit_time) FROM commit_log c
+                      WHERE c.site = p.main AND table_name = 'bronze_txn' AND version <= p.last) AS cut FROM points p),
+taken AS (SELECT site AS taken_by, split_part(path, '/', -1) AS file_name, committed_at FROM file_ingest_log)
+SELECT site, file_name, count(*) FILTER (WHERE taken_by = main AND committed_at <= cut) AS copied,
+       count(*) FILTER (WHERE taken_by = site) AS resumed
+FROM taken JOIN cuts ON taken_by IN (site, main) GROUP BY ALL HAVING copied + resumed <> 1
+"""
+
+
+def failover_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing files that a failover lost so far or took twice, per standby."""
+    _prepare(spark)
+    tables = (read_table(spark, tables_dir, name) for name in ("offset_tracker", "commit_log", "file_ingest_log"))
+    return lineage.failover_file_audit(*tables)

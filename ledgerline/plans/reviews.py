@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ledgerline.functions import hour_label
 from ledgerline.operators import counts, model, reviews, sketches, trailing
 from ledgerline.plans.sqltext import HOUR, KEYED, TIMED
-from ledgerline.session import configure_for_scale, use_utc
+from ledgerline.session import configure_for_scale, new_work_dir, use_utc
 from ledgerline.sources.tables import read_table, silver_rows, timed_rows
+from ledgerline.streaming.versioned import FileSystem
 
 THRESHOLD = 1
 
@@ -122,6 +123,19 @@ def approx_hourly_active_customers(spark: SparkSession, tables_dir: str) -> Data
     return sketches.approx_hourly_active_customers(timed)
 
 
+def active_customers_by_span(spark: SparkSession, tables_dir: str, hours: int = 24, summaries: str | None = None) -> DataFrame:
+    """Distinct active customers in every span of hours, from summaries stored per hour.
+
+    With ``summaries``, the folder that an earlier run has filled answers
+    without reading the transactions again; else a new one is written.
+    """
+    _prepare(spark)
+    target = summaries or new_work_dir(spark, "hourly-customers")
+    if not FileSystem(spark, target).exists(f"{target}/_SUCCESS"):
+        sketches.hourly_customer_summaries(silver_rows(spark, tables_dir)).write.parquet(target)
+    return sketches.active_customers_by_span(spark.read.parquet(target), hours)
+
+
 def approx_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quantiles of customer-hour counts, for choosing a fraud threshold."""
     _prepare(spark)

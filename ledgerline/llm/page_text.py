@@ -20,12 +20,12 @@ RAW = {x: re.compile(rf"</{x}\s*>", re.I) for x in ("script", "style", "noscript
 VOID = {"hr", "img", "input", "meta", "link", "br", "wbr", "source", "col", "embed", "area", "base", "param", "track"}
 BLOCKS = set(
     "address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure footer "
-    "form h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol option p pre section summary table tbody td tfoot th thead "
+    "form h1 h2 h3 h4 h5 h6 head header hr html label legend li main menu nav ol option p pre section summary table tbody td tfoot th thead "
     "tr ul".split()
 )
 # An open element of the first kind ends where one of the second kind begins.
 ENDS_BEFORE = {
-    "p": BLOCKS - {"html", "body", "head"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
+    "p": BLOCKS - {"html", "body", "head", "label"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
     "th": {"td", "th", "tr"}, "option": {"option"}, "head": {"body"},
 }
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -44,11 +44,11 @@ PLAIN_WORDS = set(
     "primary section secondary site story stories text title top".split()
 )
 CONTENT_NAMES = {"article", "articlebody", "content", "entry", "main", "maincontent", "post", "story"}
-ASIDE_TAGS = {"nav", "footer", "aside", "menu", "button", "dialog", "option"}
-# Some pages are one form as a whole, so the text in a form speaks for itself.
+ASIDE_TAGS = {"nav", "footer", "aside", "menu", "button", "dialog", "option", "label", "legend"}
+# Some pages are one form as a whole, so its text speaks for itself. A form inside the article is no part of it.
 FORM_TAGS = {"form", "fieldset"}
-FIXED, ASIDE, LAYOUT = 6.0, 2.5, 1.5
-"""What elements say of their text, by kind. Text and neighbours can outweigh all but the first."""
+FIXED, ASIDE, LAYOUT = 6.0, 5.0, 4.5
+"""What elements say of their text, by kind. Text and neighbours don't outweigh them, but an article in a layout element does."""
 NEXT, SIBLING = 0.5, 0.5
 """Cost of a border between two blocks that follow each other, and more if they have one parent."""
 
@@ -89,7 +89,7 @@ def _purpose(tag: str, attributes: str, inherited: float) -> float:
         return inherited if content else min(inherited, aside)
     if content and inherited > -LAYOUT:
         return FIXED
-    return min(inherited, 0.0) if tag in FORM_TAGS else inherited
+    return -LAYOUT if tag in FORM_TAGS and inherited > 0 else inherited
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -157,8 +157,8 @@ def minimum_cut(costs: list[float], edges: list[tuple[int, int, float]]) -> list
 
     A positive cost is the capacity from the source, a negative one the
     capacity to the sink. Nodes that outweigh all their edges are settled
-    first and pass what they weigh on to their neighbours; shortest augmenting
-    paths find the maximum flow through the rest.
+    first and pass what they weigh on to their neighbours. The maximum flow
+    through the rest is found in rounds, each of which fills all shortest paths.
     """
     costs = list(costs)
     near: list[dict[int, float]] = [{} for _ in costs]
@@ -185,26 +185,40 @@ def minimum_cut(costs: list[float], edges: list[tuple[int, int, float]]) -> list
         room[source][i], room[i][source] = max(costs[i], 0.0), 0.0
         room[i][sink], room[sink][i] = max(-costs[i], 0.0), 0.0
     while True:
-        came = {source: source}
+        level = {source: 0}
         waiting = deque([source])
-        while waiting and sink not in came:
+        while waiting:
             i = waiting.popleft()
             for j, free in room[i].items():
-                if free > 1e-12 and j not in came:
-                    came[j] = i
+                if free > 1e-12 and j not in level:
+                    level[j] = level[i] + 1
                     waiting.append(j)
-        if sink not in came:
+        if sink not in level:
             for i in left:
-                label[i] = i in came
+                label[i] = i in level
             return label
-        path, j = [], sink
-        while j != source:
-            path.append((came[j], j))
-            j = came[j]
-        flow = min(room[a][b] for a, b in path)
-        for a, b in path:
-            room[a][b] -= flow
-            room[b][a] += flow
+        untried = {i: list(room[i]) for i in level}
+        path = [source]
+        while path:
+            i = path[-1]
+            if i == sink:
+                steps = list(zip(path, path[1:]))
+                flow = min(room[a][b] for a, b in steps)
+                for a, b in steps:
+                    room[a][b] -= flow
+                    room[b][a] += flow
+                full = next(n for n, (a, b) in enumerate(steps) if room[a][b] <= 1e-12)
+                del path[full + 1 :]
+                continue
+            ahead = untried[i]
+            while ahead and not (room[i][ahead[-1]] > 1e-12 and level.get(ahead[-1]) == level[i] + 1):
+                ahead.pop()
+            if ahead:
+                path.append(ahead[-1])
+            else:
+                path.pop()
+                if path:
+                    untried[path[-1]].pop()
 
 
 def main_text(page: str | None) -> str:

@@ -6,6 +6,7 @@ import gzip
 import itertools
 import os
 import random
+import time
 import tempfile
 
 import numpy as np
@@ -79,6 +80,27 @@ def test_extraction_keeps_every_row_and_its_columns(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+OTHER_WORDS = "Here are some other words that stand beside the story and belong to no part of it, " * 2 + "as readers see at once."
+
+
+@pytest.mark.parametrize("part", [
+    f'<div class="sidebar"><p>{OTHER_WORDS}</p></div>', f'<div class="ad"><p>{OTHER_WORDS}</p></div>',
+    f'<div class="header">{OTHER_WORDS}</div>', "<form><label>Enter your address to get the letter every week.</label><input></form>",
+])
+def test_named_parts_and_forms_stay_out_wherever_they_are(part):
+    middle = PARAGRAPHS.index("</p>") + 4
+    inside = f"<article>{HEADLINE}{PARAGRAPHS[:middle]}{part}{PARAGRAPHS[middle:]}</article>"
+    assert main_text(f"{MENU}{inside}{FOOT}") == ARTICLE_TEXT
+    assert main_text(f"{MENU}{part}<article>{HEADLINE}{PARAGRAPHS}</article>{part}{FOOT}") == ARTICLE_TEXT
+
+
+def test_a_page_with_a_very_long_table_takes_seconds():
+    cells = "".join(f"<tr><td>cell {i}</td><td>{'several words of a longer cell ' * (i % 5)}</td></tr>" for i in range(25_000))
+    begun = time.process_time()
+    assert "\n" in main_text(f"<article>{PARAGRAPHS}</article><table>{cells}</table><p>{OTHER_WORDS}</p>")
+    assert time.process_time() - begun < 60
+
+
 def test_minimum_cut_finds_the_cheapest_labels():
     chosen = random.Random(4)
     for _ in range(200):

@@ -119,7 +119,8 @@ def test_tables_by_name_are_empty_at_first_and_keep_their_rows(spark, scratch):
     catalog.declare_by_name(spark, site, database)
     assert {x.filled for x in catalog.filled_columns(spark, database).collect()} == {0}
     for version in (1, 2):
-        site.table(spark, "gold_txn_live").commit(spark.createDataFrame([("a", "2024-01-01-00", 2)], "customer_id string, event_hour string, no_of_txn long"), version)
+        rows = spark.createDataFrame([("a", "2024-01-01-00", 2)], "customer_id string, event_hour string, no_of_txn long")
+        site.table(spark, "gold_txn_live").commit(rows, version)
     for _ in range(2):
         assert [tuple(x) for x in catalog.read_by_name(spark, database, "gold_txn_live").collect()] == [("a", "2024-01-01-00", 4)]
         catalog.declare_by_name(spark, site, database)

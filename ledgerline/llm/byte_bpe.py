@@ -19,7 +19,9 @@ from ledgerline.llm.work import shuffle_partitions, tidy
 
 REMEMBERED = 1_200_000
 AT_ONCE = 25_000
-LONG_WORD = 200
+PART, OVERLAP = 160, 64
+"""Bytes that are contracted at once of a longer word, and how many of them the next part begins with."""
+PARTS_AT_ONCE = 1000
 DECODED_IDS = 1 << 18
 
 # Packs a candidate pair as (rank of the merged token, position, next position), so that the smallest value of a
@@ -77,6 +79,19 @@ SELECT doc, string_agg(hex, '' ORDER BY pos) AS hex FROM ids JOIN vocabulary USI
 """
 
 
+def _joints(edges: list[np.ndarray]) -> np.ndarray:
+    """Where each part and the next have the same token: its end, or -1 where they share none."""
+    found = np.full(len(edges) - 1, -1)
+    for i, (one, other) in enumerate(zip(edges[:-1], edges[1:])):
+        one = one[np.searchsorted(one, other[0]) :]
+        begins = np.intersect1d(one[:-1], other[:-1], assume_unique=True)
+        ends = one[np.searchsorted(one, begins) + 1]
+        same = np.flatnonzero(ends == other[np.searchsorted(other, begins) + 1])
+        if len(same):
+            found[i] = ends[same[len(same) // 2]]
+    return found
+
+
 class BytePairs:
     """A rank file's vocabulary in an embedded database of the worker's own."""
 
@@ -96,6 +111,8 @@ class BytePairs:
         later = np.full(max(self._ranks.values()) + 1, 2**31 - 1)
         np.minimum.at(later, left, merged)
         np.minimum.at(later, right, merged)
+        self._sizes = np.zeros(len(later), np.int64)
+        self._sizes[list(self._ranks.values())] = [len(x) for x in self._ranks]
         self._load("merges", {"left_tok": left, "right_tok": right, "merged": merged, "alone": later[merged] > merged})
         self._load("vocabulary", {"id": list(self._ranks.values()), "hex": [x.hex() for x in self._ranks]})
         self.encoder = ChunkEncoder(self.encode_many, REMEMBERED, AT_ONCE, before_signs=True)
@@ -126,13 +143,47 @@ class BytePairs:
         self._base.unregister("words")
         return np.split(np.asarray(found["tok"]), np.searchsorted(found["word"], np.arange(1, len(words))))
 
+    def _contract_long(self, words: list[bytes]) -> list[np.ndarray]:
+        """Ids of words of any length, in time that follows their length.
+
+        Overlapping parts are contracted on their own. Whether two tokens may
+        stand side by side depends on these two alone, so two parts that have
+        one token in common continue each other there. Parts that share none,
+        as in runs of one letter, are contracted together.
+        """
+        begins = [np.arange(0, max(len(x) - OVERLAP, 1), PART - OVERLAP) for x in words]
+        ends = [np.minimum(x + PART, len(word)) for x, word in zip(begins, words)]
+        parts = [word[i:j] for word, *at in zip(words, begins, ends) for i, j in zip(*at)]
+        found = (x for k in range(0, len(parts), PARTS_AT_ONCE) for x in self._contract(parts[k : k + PARTS_AT_ONCE], CONTRACT_ONE))
+        ids = [[next(found) for _ in x] for x in begins]
+        done, open_words = [np.zeros(0, np.int32)] * len(words), range(len(words))
+        while open_words:
+            wider = []
+            for w in open_words:
+                edges = [i + np.concatenate([[0], np.cumsum(self._sizes[x])]) for i, x in zip(begins[w], ids[w])]
+                joints = _joints(edges)
+                if (joints >= 0).all():
+                    cuts = [0, *joints, len(words[w])]
+                    kept = [x[slice(*np.searchsorted(e, cuts[k : k + 2]))] for k, (x, e) in enumerate(zip(ids[w], edges))]
+                    done[w] = np.concatenate(kept)
+                    continue
+                first = np.flatnonzero(np.append(True, joints >= 0))
+                last = np.append(first[1:], len(ids[w])) - 1
+                begins[w], ends[w], ids[w] = begins[w][first], ends[w][last], [ids[w][i] for i in first]
+                wider += [(w, i) for i in np.flatnonzero(last > first)]
+            together = self._contract([words[w][begins[w][i] : ends[w][i]] for w, i in wider], CONTRACT_ALL)
+            for (w, i), found_ids in zip(wider, together):
+                ids[w][i] = found_ids
+            open_words = sorted({w for w, _ in wider})
+        return done
+
     def encode_many(self, texts: list[str]) -> list[list[int]]:
         """Ids of short texts: split by the pattern, look whole pieces up, contract the others."""
         pieces = [[x.encode() for x in self._split.findall(text)] for text in texts]
         other = list({x for found in pieces for x in found if x not in self._ranks})
-        short = [x for x in other if len(x) <= LONG_WORD]
-        long = [x for x in other if len(x) > LONG_WORD]
-        ids = dict(zip(short + long, self._contract(short, CONTRACT_ONE) + self._contract(long, CONTRACT_ALL)))
+        short = [x for x in other if len(x) <= PART]
+        long = [x for x in other if len(x) > PART]
+        ids = dict(zip(short + long, self._contract(short, CONTRACT_ONE) + self._contract_long(long)))
         known = lambda x: (self._ranks[x],) if x in self._ranks else ids[x]
         return [[int(i) for x in found for i in known(x)] for found in pieces]
 
@@ -162,7 +213,7 @@ def encode_byte_pairs(docs: DataFrame, ranks: str, pattern: str, id: str = "doc_
     A worker keeps the merge table in an embedded database. Each distinct word
     becomes rows of (word, position, token); a recursive query joins neighbours
     with the merge table and contracts each word's leftmost pair of minimum
-    rank until none is left.
+    rank until none is left. Longer words are contracted in overlapping parts.
 
     Returns id and ids (little-endian 32-bit). Null and empty texts have no ids.
     Special tokens' strings are ordinary text. Repeated rows are each returned.

@@ -19,7 +19,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
 """At similarity 0.8 a pair without repetition shares no band with probability 0.0002."""
 BLOCK = 1000
-"""Texts compared with each other in one group; larger groups are compared block by block."""
+"""Texts compared with each other at once; larger groups are compared block by block."""
 SLICE_BYTES = 1 << 20
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 TOP = np.uint64(0xFFFFFFFFFFFF0000)
@@ -140,10 +140,10 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["profile"].slice(done, rows),
-                    batch["component"].slice(done, rows),
+                    batch["groups"].slice(done, rows),
                     pa.Array.from_buffers(pa.binary(), rows, [None, offsets, pa.py_buffer(items)]),
                 ],
-                ["profile", "component", "items"],
+                ["profile", "groups", "items"],
             )
             done += rows
 
@@ -176,14 +176,35 @@ def similar_classes(sets: list[np.ndarray], similarity: float) -> np.ndarray:
     return member
 
 
+def comparison_groups(shared: DataFrame, components: DataFrame) -> DataFrame:
+    """The groups in which each set of shingles is compared: columns profile, groups (of id, blocks).
+
+    ``shared(profile, band, n)`` lists the bands that n profiles have in
+    common, and ``components`` what they connect. Every two profiles that share
+    a band meet. A component meets as a whole, or band by band if that sends
+    fewer sets over the network, as in a long chain of texts that each
+    resemble only the next. A group over ``BLOCK`` is split into blocks.
+    """
+    placed = shared.join(components, shared["profile"] == components["node"]).drop("node")
+    blocks = lambda n: F.ceil(F.col(n) / BLOCK)
+    whole = components.groupBy("component").agg(F.count("*").alias("size"))
+    apart = placed.groupBy("component").agg(F.sum(blocks("n")).alias("sent"))
+    by_band = F.col("sent") < F.col("size") * blocks("size")
+    chosen = whole.join(apart, "component").select("component", blocks("size").alias("all_blocks"), by_band.alias("by_band"))
+    group = F.when(F.col("by_band"), F.struct(F.col("band").alias("id"), blocks("n").alias("blocks"))).otherwise(
+        F.struct(F.col("component").alias("id"), F.col("all_blocks").alias("blocks"))
+    )
+    return placed.join(chosen, "component").groupBy("profile").agg(F.collect_set(group).alias("groups"))
+
+
 def near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """Group texts whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
     Texts with the same set of shingles count as one from the start, so copies
     cost nothing further. Signatures are cut into bands; texts that share a
-    band are candidates of each other. Connected candidates meet in groups that
-    compare every two of their sets exactly, larger groups block by block, so
-    that no link between candidates is lost and no list of pairs is written.
+    band are candidates of each other. Candidates meet in groups that compare
+    every two of their sets exactly, larger groups block by block, so that no
+    link between candidates is lost and no list of pairs is written.
     Classes are the connected components of the verified links.
 
     Returns one row per input row: id, class_id (the smallest id of the class,
@@ -203,35 +224,32 @@ def near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", similar
     )
     members = signed.select("profile", F.explode("bands").alias("band")).distinct()
     leaders = members.groupBy("band").agg(F.min("profile").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    candidates = connected_components(
-        members.join(leaders, "band").where("profile != leader").select(F.col("profile").alias("a"), F.col("leader").alias("b"))
-    )
+    shared = saved(members.join(leaders, "band").select("profile", "band", "leader", "n"), "bands")
+    components = connected_components(shared.where("profile != leader").select(F.col("profile").alias("a"), F.col("leader").alias("b")))
     examples = signed.where("profile is not null").groupBy("profile").agg(F.min(F.struct("id", "text_sha256")).alias("e"))
-    wanted = saved(candidates.join(examples, candidates["node"] == examples["profile"]).select("e.*", "profile", "component"), "wanted")
+    wanted = saved(comparison_groups(shared, components).join(examples, "profile").select("e.*", "profile", "groups"), "wanted")
     texts = whole.drop("text_sha256").join(wanted, whole["id"].eqNullSafe(wanted["id"])).where(
         F.sha2("text", 256) == F.col("text_sha256")
     )
     sets = saved(
-        texts.select("profile", "component", "text").mapInArrow(tidy(_shingle_sets), "profile long, component long, items binary"),
+        texts.select("profile", "groups", "text").mapInArrow(
+            tidy(_shingle_sets), "profile long, groups array<struct<id: long, blocks: long>>, items binary"
+        ),
         "shingles",
     )
-    sizes = sets.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     block = F.pmod(F.xxhash64("profile"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     met = (
-        sets.join(sizes, "component")
+        sets.select("profile", "items", F.inline("groups").alias("group", "blocks"))
         .withColumn("block", block)
         .withColumn("other", other)
-        .select(
-            "profile", "items", "component",
-            F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        )
+        .select("profile", "items", "group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
-    task = F.pmod(F.xxhash64("component", "low", "high"), F.lit(4 * shuffle_partitions(spark)))
+    task = F.pmod(F.xxhash64("group", "low", "high"), F.lit(4 * shuffle_partitions(spark)))
 
     def link(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("component", "ascending"), ("low", "ascending"), ("high", "ascending"), ("profile", "ascending")])
-        keys = np.stack([table[x].to_numpy() for x in ("component", "low", "high")])
+        table = table.sort_by([("group", "ascending"), ("low", "ascending"), ("high", "ascending"), ("profile", "ascending")])
+        keys = np.stack([table[x].to_numpy() for x in ("group", "low", "high")])
         cuts = np.concatenate([[0], np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1, [table.num_rows]])
         profiles, items = table["profile"].to_numpy(), table["items"].combine_chunks()
         first = profiles.copy()

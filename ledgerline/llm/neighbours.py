@@ -71,16 +71,20 @@ class _Nearest:
         wanted, held = _matrix(queries["vector"].combine_chunks()), _matrix(vectors["vector"].combine_chunks())
         names, ids = queries["id"].to_numpy(), vectors["id"].to_numpy()
         norms = (held * held).sum(axis=1)
+        most = int(np.unique(ids, return_counts=True)[1].max())
         for begin in range(0, len(names), 64):
             block = wanted[begin : begin + 64]
             near = norms - 2 * block @ held.T
             for row, name in enumerate(names[begin : begin + 64]):
-                k = min(self._k + 1, len(ids))
+                k = min((self._k + 1) * most, len(ids))
                 bound = np.partition(near[row], k - 1)[k - 1]
                 at = np.flatnonzero(near[row] <= bound + 1e-9 * (1 + abs(bound) + norms.max()))
                 at = at[ids[at] != name]
                 exact = np.sqrt(((held[at] - block[row]) ** 2).sum(axis=1))
-                best = np.lexsort((ids[at], exact))[: self._k]
+                best = np.lexsort((ids[at], exact))
+                if most > 1:
+                    best = best[np.sort(np.unique(ids[at][best], return_index=True)[1])]
+                best = best[: self._k]
                 self._rows.append((np.full(len(best), name), ids[at][best], exact[best]))
 
     def table(self) -> pa.Table:
@@ -165,7 +169,7 @@ def nearest_neighbours(
             held = pa.array([np.asarray(x.values).tobytes() for x in batch["vector"]], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["id"], held, batch["is_query"]], ["id", "vector", "is_query"])
 
-    packed = saved(rows.mapInArrow(pack, "id long, vector binary, is_query boolean"), "vectors")
+    packed = saved(rows.mapInArrow(pack, "id long, vector binary, is_query boolean").dropDuplicates(), "vectors")
     sample = packed.orderBy(F.xxhash64("id"), "id").limit(FIT_ROWS).select("vector").toArrow()["vector"].to_pylist()
     by_length = {n: np.vstack([np.frombuffer(x) for x in sample if len(x) == n]) for n in {len(x) for x in sample}}
     spread = {n: float((x @ _projections(n // 8, 0)[0]).std()) or 1.0 for n, x in by_length.items()}

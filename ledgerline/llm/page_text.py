@@ -244,7 +244,8 @@ def extract_main_text(pages: DataFrame, page: str = "html") -> DataFrame:
     its share of links and its punctuation. Neighbours in page order and in the
     document tree pay for a border between them. The cheapest labelling is a
     minimum cut. Null and empty pages and pages without content give an empty
-    text; nothing is cut off, whatever the page's length.
+    text; nothing is cut off, whatever the page's length. A column main_text
+    that the table has already is replaced.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,8 +253,8 @@ def extract_main_text(pages: DataFrame, page: str = "html") -> DataFrame:
             texts = pa.array([main_text(x.as_py()) for x in batch.column(0)], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], texts], [*batch.schema.names[1:], "main_text"])
 
-    others = [x for x in pages.columns if x != page]
-    row = F.xxhash64(*[x for x, kind in pages.dtypes if "map<" not in kind])
+    others = [x for x in pages.columns if x not in (page, "main_text")]
+    row = F.xxhash64(*[x for x, kind in pages.dtypes if "map<" not in kind and x in (page, *others)])
     spread = pages.select(page, *others).repartition(shuffle_partitions(pages.sparkSession), row)
     fields = "".join(f"`{x}` {pages.schema[x].dataType.simpleString()}, " for x in others)
     return spread.mapInArrow(extract, f"{fields}main_text string")

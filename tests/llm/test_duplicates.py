@@ -115,6 +115,27 @@ def test_groups_larger_than_a_block_lose_no_link(spark, monkeypatch):
     assert {x.doc_id: x.class_id for x in found} == brute_force_classes(rows)
 
 
+def test_a_long_chain_of_unlike_texts_meets_band_by_band(spark, monkeypatch):
+    monkeypatch.setattr(near, "BLOCK", 10)
+    chain = [(i + j, i, 2) for i in range(1000) for j in (0, 1)]
+    copies = [(5000 + i, 9000 + band, 15) for i in range(15) for band in range(16)]
+    shared = spark.createDataFrame(chain + copies, "profile long, band long, n long")
+    components = connected_components(shared.selectExpr("profile a", "if(profile < 5000, band, 5000) b"))
+    found = {x.profile: {tuple(g) for g in x.groups} for x in near.comparison_groups(shared, components).collect()}
+    bands = {i: {(band, 2) for band in (i - 1, i) if 0 <= band < 1000} for i in range(1001)}
+    assert {i: {(band, 1) for band, _ in x} for i, x in bands.items()} == {i: x for i, x in found.items() if i < 5000}
+    assert {i: x for i, x in found.items() if i >= 5000} == {5000 + i: {(5000, 2)} for i in range(15)}
+
+
+def test_a_chain_of_texts_keeps_its_links(spark, monkeypatch):
+    monkeypatch.setattr(near, "BLOCK", 3)
+    stream = words(12, 900)
+    rows = [(i, " ".join(stream[i * 8 : i * 8 + 100]), None, None, None) for i in range(60)]
+    rows += [(100 + i, " ".join(stream[i * 30 : i * 30 + 100]), None, None, None) for i in range(25)]
+    found = near.near_copies(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {x.doc_id: x.class_id for x in found} == brute_force_classes(rows)
+
+
 def brute_force_cuts(texts: list[bytes], length: int) -> list[bytes]:
     seen = Counter(x[i : i + length] for x in texts for i in range(len(x) - length + 1))
     kept = []

@@ -230,6 +230,22 @@ def test_neighbours_have_exact_distances_and_high_recall(spark, monkeypatch):
     assert hits >= 0.9 * 10 * len(queries) and {x.query_id for x in found} == set(queries.tolist())
 
 
+def test_repeated_rows_hide_no_neighbour(spark):
+    random_ = np.random.default_rng(8)
+    vectors = random_.normal(size=(60, 8))
+    rows = [(i, x.tolist()) for i, x in enumerate(vectors)]
+    rows += [(i, (x + 1e-6 * copy).tolist()) for i, x in enumerate(vectors) for copy in (0, 0, 0, 1, 2, 3)]
+    table = prepared(spark).createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table["vec_id"] % 20 == 0).collect()
+    hits = 0
+    for query in (0, 20, 40):
+        best = sorted((i for i in range(60) if i != query), key=lambda i: ((vectors[i] - vectors[query]) ** 2).sum())[:10]
+        own = [x.vec_id for x in found if x.query_id == query]
+        assert len(own) == len(set(own)) == 10
+        hits += len(set(own) & set(best))
+    assert hits >= 28
+
+
 def test_few_vectors_are_all_found(spark):
     rows = spark.createDataFrame([(0, [1.0, 0.0]), (1, [-900.0, 5.0]), (2, [1.0, 0.0])], "vec_id long, embedding array<double>")
     found = neighbours.nearest_neighbours(rows, rows["vec_id"] % 100 == 0).collect()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import random
 import tempfile
 from collections import Counter, defaultdict
 
@@ -14,7 +15,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from ledgerline.llm import token_files
-from ledgerline.llm.byte_bpe import decode_byte_pairs, encode_byte_pairs
+from ledgerline.llm.byte_bpe import BytePairs, decode_byte_pairs, encode_byte_pairs
 from ledgerline.llm.jobs import SPLIT_PATTERN, tokenizer_file
 from ledgerline.llm.packing import hilbert_key, pack_sequences
 from ledgerline.llm.tokens import file_encoder
@@ -87,6 +88,18 @@ def test_byte_pairs_match_the_library_and_decode(docs, spark):
     assert Counter((x.doc_id, tuple(np.frombuffer(x.ids, "<u4").tolist()), bytes(x.decoded)) for x in found) == expected
 
 
+def test_words_of_any_length_match_the_library():
+    path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    with open(path, "rb") as file:
+        held = file.read()
+    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, held.splitlines())}
+    library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    letters = random.Random(4)
+    texts = ["".join(letters.choice(x) for _ in range(n)) for x in ("ACGT", "ab", "日本é", "etaoin") for n in (150, 161, 700, 9000)]
+    texts += ["a" * 3000 + "bcd" * 200 + "a" * 777, "ab" * 900 + "q" + "ab" * 400, " " * 2000, "=" * 1500 + "-" * 999]
+    assert BytePairs(path, SPLIT_PATTERN, held).encode_many(texts) == [library.encode_ordinary(x) for x in texts]
+
+
 def test_hilbert_curve_visits_every_cell_in_single_steps():
     grid = np.array(np.meshgrid(*[range(4)] * 4)).reshape(4, -1).T
     key = hilbert_key(grid, 2)

@@ -17,9 +17,14 @@ from ledgerline.sources.tables import read_table
 
 
 def identified_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones are written in; texts without letters go."""
+    """Documents in a language that the labelled ones are written in; texts without letters go.
+
+    Without any labelled document no language is known, and all documents stay.
+    """
     prepared(spark)
     model = fit_language_centroids(docs)
+    if not model.languages:
+        return docs
     return docs.where(~language_of(model)(F.col("text"))["rejected"])
 
 

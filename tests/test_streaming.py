@@ -164,3 +164,34 @@ def test_alerts_come_once_when_a_count_grows_over_batches(spark, scratch):
         layers.run_to_end(layers.start_fraud_alerts(spark, site, 1))
     alerts = site.table(spark, "fraud_alerts").read().collect()
     assert sorted((r.event_hour, r.version) for r in alerts) == [("2024-01-01-00", 2), ("2024-01-01-05", 3)]
+
+
+def test_batches_are_not_kept_in_memory(spark, scratch, monkeypatch):
+    site = _site(scratch)
+    site.declare_tables(spark)
+    site.table(spark, "bronze_txn").commit(_bronze_rows(spark, [("a", "1", "2024-01-01T00:05:00.000Z")]), 1)
+    kept = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *level: kept.append(df) or df)
+    layers.run_to_end(layers.start_silver(spark, site))
+    layers.run_to_end(layers.start_live_gold(spark, site))
+    assert _live(spark, site) == {("a", "2024-01-01-00"): 1} and not kept
+
+
+def test_no_rows_make_no_version(spark, scratch):
+    table = _site(scratch).table(spark, "bronze_txn")
+    row = _bronze_rows(spark, [("a", "1", "2024-01-01T00:05:00.000Z")])
+    assert not table.commit(row.where("id = 'none'"), 1, skip_empty=True)
+    assert table.commit(row, 2, skip_empty=True) and table.versions() == [2]
+
+
+def test_many_small_versions_have_one_file_each_and_are_listed_by_few_tasks(spark, scratch):
+    table = _site(scratch).table(spark, "bronze_txn")
+    rows = _bronze_rows(spark, [("a", str(i), "2024-01-01T00:05:00.000Z") for i in range(160)])
+    table.commit_versions(rows.withColumn("version", F.col("id").cast("long") % 40).repartition(8))
+    assert all(len([f for f, _ in table.fs.list_files(table.version_path(v)) if "part-" in f]) == 1 for v in range(40))
+    spark.sparkContext.setJobGroup("listing", "listing")
+    table.read()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) < 40

@@ -195,3 +195,17 @@ def test_many_small_versions_have_one_file_each_and_are_listed_by_few_tasks(spar
     stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) < 40
+
+
+def test_a_commit_is_one_job_also_when_it_looks_for_rows(spark, scratch):
+    table = _site(scratch).table(spark, "bronze_txn").create()
+    rows = _bronze_rows(spark, [("a", "1", "2024-01-01T00:05:00.000Z")])
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "commit")
+    try:
+        assert table.commit(rows, 1, skip_empty=True)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) == 1
+    assert not table.commit(rows.where("id = 'none'"), 2, skip_empty=True)
+    assert table.versions() == [1]

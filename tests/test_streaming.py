@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from ledgerline.operators.cleanse import quarantine_bad_rows
 from ledgerline.recovery import backup
 from ledgerline.schemas import BRONZE_SCHEMA, LANDING_FIELDS
 from ledgerline.streaming import layers
@@ -209,3 +210,11 @@ def test_a_commit_is_one_job_also_when_it_looks_for_rows(spark, scratch):
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) == 1
     assert not table.commit(rows.where("id = 'none'"), 2, skip_empty=True)
     assert table.versions() == [1]
+
+
+def test_clean_rows_get_no_list_of_problems(spark):
+    rows = _bronze_rows(spark, [("a", "1", "2024-01-01T00:05:00.000Z"), (None, "2", "2024-01-01 00:05")])
+    found = quarantine_bad_rows(rows)
+    filters = [x for x in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in x]
+    assert filters and not any("array" in x for x in filters)
+    assert [r.reasons for r in found.where("id = '2'").collect()] == [["missing_customer", "bad_event_time", "bad_balance"]]

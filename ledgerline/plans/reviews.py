@@ -97,7 +97,8 @@ def fraud_score_model(spark: SparkSession, tables_dir: str, seed: int = 7) -> Da
 
     Features: count, amount moved, largest amount, overdrafts, cross-border
     share and the highest trailing one-hour count. Output: the features,
-    ``label`` (1 fraud, 0 legit, null unlabelled) and ``fraud_score``.
+    ``label`` (1 fraud, 0 legit, null unlabelled) and ``fraud_score``. The
+    features are stored first, as training reads them several times.
     """
     _prepare(spark)
     timed = timed_rows(spark, tables_dir)
@@ -105,7 +106,9 @@ def fraud_score_model(spark: SparkSession, tables_dir: str, seed: int = 7) -> Da
     peak = trailing.trailing_counts(rows).groupBy(
         "customer_id", hour_label("event_time").alias("event_hour")
     ).agg(F.max("trailing_count").alias("trailing_max"))
-    hours = model.hour_features(timed, peak)
+    features = new_work_dir(spark, "hour-features")
+    model.hour_features(timed, peak).write.parquet(features)
+    hours = spark.read.parquet(features)
     verdicts = reviews.current_reviews(read_table(spark, tables_dir, "fraud_reviews")).where(
         F.col("outcome").isNotNull()
     ).select("customer_id", "event_hour", (F.col("outcome") == "fraud").cast("double").alias("label"))

@@ -1,5 +1,6 @@
 """Verdicts, thresholds, sketches, samples and the fraud model."""
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import model, reviews as rv
 from ledgerline.plans import reviews as rp
 from ledgerline.plans.sqltext import HOUR, TIMED
+from ledgerline.schemas import LANDING_FIELDS
 from tests.oracle import assert_same, duck, spark_rows
 
 CASES = [
@@ -104,3 +106,17 @@ def test_fraud_model_beats_chance_on_held_out_hours(spark, data_root):
         model.score(fitted, test)
     )
     assert auc > 0.6
+
+
+def test_fraud_model_computes_its_features_once(spark, scratch):
+    # Made-up transactions and verdicts: customers a and b in one hour, c two hours later.
+    rows = [("f.csv", dt.datetime(2023, 1, 1, 3), who, str(n), f"2023-01-01T0{hour}:00:0{n}.000Z")
+            for who, count, hour in (("a", 5, 0), ("b", 1, 0), ("c", 2, 2)) for n in range(count)]
+    landing = spark.createDataFrame(rows, "source_file STRING, landed_at TIMESTAMP, customer_id STRING, id STRING, event_time STRING")
+    landing.select("*", *[F.lit("1").alias(c) for c in LANDING_FIELDS if c not in landing.columns]).write.parquet(f"{scratch}/txn_landing.parquet")
+    verdicts = [("1", "a", "2023-01-01-00", "fraud", *[dt.datetime(2023, 1, 2)] * 2), ("2", "b", "2023-01-01-00", "legit", *[dt.datetime(2023, 1, 2)] * 2)]
+    columns = "review_id STRING, customer_id STRING, event_hour STRING, outcome STRING, opened_at TIMESTAMP, closed_at TIMESTAMP"
+    spark.createDataFrame(verdicts, columns).write.parquet(f"{scratch}/fraud_reviews.parquet")
+    scored = rp.fraud_score_model(spark, scratch)
+    assert {r.customer_id: (r.no_of_txn, r.label) for r in scored.collect()} == {"a": (5, 1), "b": (1, 0), "c": (2, None)}
+    assert not [f for f in scored.inputFiles() if "txn_landing" in f]

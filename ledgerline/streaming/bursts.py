@@ -1,72 +1,40 @@
 """Bursts of transactions in a stream, by each transaction's trailing hour.
 
-Time is cut into slots. A transaction goes to its own slot and, as a bare time,
-to the later slots that its hour reaches into, so each slot of a customer can
-judge its own transactions alone. State is therefore split by customer and
-time: even a customer with a third of all transactions is spread over tasks,
-and a batch only touches the slots that it adds to.
+New transactions are judged together with the stored ones near them: a
+transaction only changes the count of those within the hour after it, so a
+batch looks at the hours around its own transactions, customer by customer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-
-SPAN = 3_600_000_000
-SLOT = 3_600_000_000
-STATE = "times ARRAY<BIGINT>, own ARRAY<BIGINT>, ids ARRAY<STRING>, raised ARRAY<BOOLEAN>"
-
-
-def over_threshold(times: np.ndarray, own: np.ndarray, threshold: int) -> np.ndarray:
-    """Whether more than ``threshold`` of the sorted ``times`` lie in the span that ends at each time in ``own``."""
-    return np.searchsorted(times, own, "right") - np.searchsorted(times, own - SPAN, "right") > threshold
-
-
-class BurstDetector(StatefulProcessor):
-    """Keeps the times of one customer's slot and alerts its transactions once each."""
 
-    def __init__(self, threshold: int):
-        self._threshold = threshold
+from ledgerline.functions import unix_hours
+from ledgerline.operators.trailing import trailing_counts
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._slot = handle.getValueState("slot", STATE)
+ALERT = ["customer_id", "id", "event_time"]
+HOUR_MICROS = 3_600_000_000
 
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        times, own, ids, raised = ([*x] for x in self._slot.get()) if self._slot.exists() else ([], [], [], [])
-        known = set(zip(own, ids))
-        for row in rows:
-            times.append(row.micros)
-            if row.id is not None and (row.micros, row.id) not in known:
-                known.add((row.micros, row.id))
-                own.append(row.micros)
-                ids.append(row.id)
-                raised.append(False)
-        times.sort()
-        over = over_threshold(np.array(times, np.int64), np.array(own, np.int64), self._threshold)
-        for i in np.flatnonzero(over & ~np.array(raised, bool)).tolist():
-            raised[i] = True
-            yield Row(customer_id=key[0], id=ids[i], micros=own[i])
-        self._slot.update((times, own, ids, raised))
 
-    def close(self) -> None:
-        pass
+def near_in_time(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows that a batch's event times can affect, or that count for those: an hour before the first to an hour after the last."""
+    first, last = batch.agg(F.min(F.unix_micros("event_time")), F.max(F.unix_micros("event_time"))).first()
+    if first is None:
+        return stored.where(F.lit(False))
+    return stored.where(F.col("event_time").between(F.timestamp_micros(F.lit(first - HOUR_MICROS)), F.timestamp_micros(F.lit(last + HOUR_MICROS))))
 
 
-def burst_alerts(silver: DataFrame, threshold: int) -> DataFrame:
-    """A stream of (customer_id, id, event_time): transactions whose trailing hour holds more than ``threshold``.
+def burst_alerts(batch: DataFrame, silver: DataFrame, raised: DataFrame, threshold: int) -> DataFrame:
+    """(customer_id, id, event_time) of transactions whose trailing hour holds more than ``threshold`` now that ``batch`` is in ``silver``.
 
     The trailing hour includes the transaction itself, others at the same
-    instant and repeated rows. Rows without an event time neither count nor alert.
+    instant and repeated rows. Rows without an event time neither count nor
+    alert. Transactions in ``raised`` don't alert again.
     """
-    micros = F.unix_micros("event_time")
-    slots = F.sequence(F.floor(micros / SLOT), F.floor((micros + (SPAN - 1)) / SLOT))
-    timed = silver.where(F.col("event_time").isNotNull()).select("customer_id", "id", micros.alias("micros"), F.posexplode(slots).alias("later", "slot"))
-    rows = timed.select("customer_id", "slot", "micros", F.when(F.col("later") == 0, F.col("id")).alias("id"))
-    found = rows.groupBy("customer_id", "slot").transformWithState(
-        BurstDetector(threshold), "customer_id STRING, id STRING, micros BIGINT", "append", "none"
-    )
-    return found.select("customer_id", "id", F.timestamp_micros("micros").alias("event_time"))
+    hour = unix_hours("event_time")
+    touched = batch.where(F.col("event_time").isNotNull()).select("customer_id", hour.alias("_hour")).distinct()
+    around = touched.select("customer_id", F.explode(F.sequence(F.col("_hour") - 1, F.col("_hour") + 1)).alias("_hour"))
+    rows = near_in_time(batch, silver).select(*ALERT, hour.alias("_hour")).join(around, ["customer_id", "_hour"], "left_semi")
+    over = trailing_counts(rows.select(*ALERT)).where(F.col("trailing_count") > F.lit(threshold)).select(*ALERT).distinct()
+    return over.join(near_in_time(batch, raised), ALERT, "left_anti")

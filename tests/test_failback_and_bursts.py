@@ -101,6 +101,21 @@ def test_bursts_across_hours_with_late_and_repeated_rows(spark, scratch):
     assert len(found) == len(set(found)) and set(found) == expected != set()
 
 
+def test_burst_alerts_leave_no_state_and_skip_copied_rows_after_a_restart(spark, scratch):
+    site = _site(scratch)
+    site.declare_tables(spark)
+    waves = [[("a", "1", _times(0)[0])], [("a", "2", _times(50)[0])], [("a", "3", _times(55)[0]), ("b", "1", "no time")], [("b", "2", "no time")]]
+    found = []
+    for version, wave in enumerate(waves, start=1):
+        site.table(spark, "bronze_txn").commit(_bronze_rows(spark, wave), version)
+        layers.run_to_end(layers.start_silver(spark, site))
+        if version > 1:
+            layers.run_to_end(layers.start_burst_alerts(spark, site, 1, after_version=1 if version == 2 else None))
+            found.append({r.id for r in site.table(spark, "burst_alerts").read().collect()})
+    assert found == [set(), {"3"}, {"3"}]
+    assert not pathlib.Path(site.checkpoint(site.stream_name("bursts")), "state").exists()
+
+
 def test_resent_transactions_count_once(spark, scratch):
     site = _site(scratch)
     site.declare_tables(spark)

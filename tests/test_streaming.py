@@ -3,7 +3,9 @@
 import datetime as dt
 import os
 import uuid
+from collections import Counter
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerline.operators.cleanse import quarantine_bad_rows
@@ -103,6 +105,20 @@ def test_copy_as_of_adds_only_missing_versions_and_sets_aside_strays(spark, scra
     assert sorted(r.id for r in dest.read().collect()) == ["1", "2", "3"]
 
 
+def test_one_missing_version_is_copied_without_sorting_its_rows(spark, scratch, monkeypatch):
+    main, standby = _site(scratch), _site(scratch, "east_standby")
+    src, dest = main.table(spark, "bronze_txn"), standby.table(spark, "bronze_txn")
+    row = ("a", "1", "2024-01-01T01:00:00.000Z")
+    src.commit(_bronze_rows(spark, [row, row, (None, None, "")]), 1)
+    src.commit(_bronze_rows(spark, [row]).where("id = 'none'"), 2)
+    src.commit(_bronze_rows(spark, [row]), 3)
+    split = []  # Writes that are split by a column sort their rows by it.
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda writer, *columns: split.append(columns) or writer)
+    assert [backup.copy_as_of(src, dest, version) for version in (1, 2, 3)] == [1, 1, 1]
+    assert not split and dest.versions() == [1, 2, 3]
+    assert Counter(dest.read().collect()) == Counter(src.read().collect())
+
+
 def test_resume_point_needs_a_backup(spark, scratch):
     standby = _site(scratch, "east_standby")
     try:

@@ -1,10 +1,12 @@
 """The layer streams on small made-up inputs: additive live counts, replays, watermarks, copies."""
 
 import datetime as dt
+import json
 import os
 import uuid
 from collections import Counter
 
+import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -194,6 +196,41 @@ def test_batches_are_not_kept_in_memory(spark, scratch, monkeypatch):
     assert _live(spark, site) == {("a", "2024-01-01-00"): 1} and not kept
 
 
+def test_silver_reads_new_bronze_only_for_what_it_writes(spark, scratch, monkeypatch):
+    site = _site(scratch)
+    site.declare_tables(spark)
+    bronze = site.table(spark, "bronze_txn")
+    row = ("a", "1", "2024-01-01T00:05:00.000Z")
+    bronze.commit(_bronze_rows(spark, [row, row, (None, "2", row[2])]), 1)
+    bronze.commit(_bronze_rows(spark, [("a", None, row[2])]), 2)
+    bronze.commit(_bronze_rows(spark, [row]).where("id = 'none'"), 3)
+    commits, kind = [], type(bronze)
+    commit = kind.commit
+    monkeypatch.setattr(kind, "commit", lambda table, rows, *more, **how: commits.append(rows) or commit(table, rows, *more, **how))
+    monkeypatch.setattr(type(spark.range(1)), "agg", lambda *more: pytest.fail("bronze is read for its newest version"))
+    layers.run_to_end(layers.start_silver(spark, site))
+    monkeypatch.undo()
+    scans = [x._jdf.queryExecution().executedPlan().toString() for x in commits]
+    assert len(scans) == 2 and all("FileScan parquet" in x for x in scans) and "nameDest" not in scans[0]
+    assert [r.id for r in site.table(spark, "silver_txn").read().collect()] == ["1", "1"]
+    # Version 2 counts as read though silver drops its rows; version 3 has none.
+    assert [json.loads(r.source_position) for r in layers.read_audit(spark, site).collect()] == [{"version": 2}]
+
+
+def test_a_stream_of_versions_begins_after_the_copied_ones(spark, scratch):
+    site = _site(scratch)
+    site.declare_tables(spark)
+    bronze = site.table(spark, "bronze_txn")
+    for v in (1, 2):
+        bronze.commit(_bronze_rows(spark, [("a", str(v), "2024-01-01T00:05:00.000Z")]), v)
+    layers.run_to_end(layers.start_silver(spark, site, after_version=2))
+    assert site.table(spark, "silver_txn").versions() == []
+    bronze.commit(_bronze_rows(spark, [("a", "3", "2024-01-01T00:05:00.000Z")]), 3)
+    layers.run_to_end(layers.start_silver(spark, site, after_version=2))
+    assert [r.id for r in site.table(spark, "silver_txn").read().collect()] == ["3"]
+    assert [r.source_position for r in layers.read_audit(spark, site).orderBy("batch_id").collect()] == [None, '{"version": 3}']
+
+
 def test_no_rows_make_no_version(spark, scratch):
     table = _site(scratch).table(spark, "bronze_txn")
     row = _bronze_rows(spark, [("a", "1", "2024-01-01T00:05:00.000Z")])

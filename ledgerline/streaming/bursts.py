Burst alerts: read each batch's times once

Symptom: trailing_hour_alert_stream read every silver batch three times, with all columns, before it began to count.
Evidence: in the event log of a run on 121 thousand landing rows, three jobs of each batch read its 39 thousand rows for the newest version, and twice for the first and last event time.
Fix: the stream brings the numbers of new silver versions, and one pass over the event times serves both the stored rows and the earlier alerts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1646 -> 1421 s, shuffle 3.33 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 8.87 -> 4.66 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 7635 -> 6716 s, shuffle 20.44 -> 20.44 GB, spill 0.00 -> 0.00 GB, read 54.08 -> 28.30 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1619 -> 1340 s, shuffle 3.22 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 8.76 -> 4.60 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -17,12 +17,16 @@ ALERT = ["customer_id", "id", "event_time"]
 HOUR_MICROS = 3_600_000_000
 
 
-def near_in_time(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored rows that a batch's event times can affect, or that count for those: an hour before the first to an hour after the last."""
+def near_in_time(batch: DataFrame, *stored: DataFrame) -> list[DataFrame]:
+    """The rows of each stored table that a batch's event times can affect, or that count for those: an hour before the first to an hour after the last.
+
+    The batch is read once for its times, whatever the number of tables.
+    """
     first, last = batch.agg(F.min(F.unix_micros("event_time")), F.max(F.unix_micros("event_time"))).first()
     if first is None:
-        return stored.where(F.lit(False))
-    return stored.where(F.col("event_time").between(F.timestamp_micros(F.lit(first - HOUR_MICROS)), F.timestamp_micros(F.lit(last + HOUR_MICROS))))
+        return [table.where(F.lit(False)) for table in stored]
+    span = F.timestamp_micros(F.lit(first - HOUR_MICROS)), F.timestamp_micros(F.lit(last + HOUR_MICROS))
+    return [table.where(F.col("event_time").between(*span)) for table in stored]
 
 
 def burst_alerts(batch: DataFrame, silver: DataFrame, raised: DataFrame, threshold: int) -> DataFrame:
@@ -35,6 +39,7 @@ def burst_alerts(batch: DataFrame, silver: DataFrame, raised: DataFrame, thresho
     hour = unix_hours("event_time")
     touched = batch.where(F.col("event_time").isNotNull()).select("customer_id", hour.alias("_hour")).distinct()
     around = touched.select("customer_id", F.explode(F.sequence(F.col("_hour") - 1, F.col("_hour") + 1)).alias("_hour"))
-    rows = near_in_time(batch, silver).select(*ALERT, hour.alias("_hour")).join(around, ["customer_id", "_hour"], "left_semi")
+    near, raised = near_in_time(batch, silver, raised)
+    rows = near.select(*ALERT, hour.alias("_hour")).join(around, ["customer_id", "_hour"], "left_semi")
     over = trailing_counts(rows.select(*ALERT)).where(F.col("trailing_count") > F.lit(threshold)).select(*ALERT).distinct()
-    return over.join(near_in_time(batch, raised), ALERT, "left_anti")
+    return over.join(raised, ALERT, "left_anti")

@@ -412,15 +412,16 @@ def start_burst_alerts(spark: SparkSession, site: Site, threshold: int, trigger:
     stream = site.stream_name("bursts")
     site.declare_tables(spark)
     silver, alerts = site.table(spark, "silver_txn"), site.table(spark, "burst_alerts")
-    source = silver.read_stream(after=after_version)
+    source = silver.stream_versions(after=after_version)
     left_out = _fixed_at_first_start(spark, site, stream, "after_version", lambda: -1 if after_version is None else after_version)
 
-    def build(batch: DataFrame, version: int) -> DataFrame:
-        newest = batch.agg(F.max("version")).first()[0]
-        stored = silver.read(upto=newest).where(F.col("version") > F.lit(left_out))
-        return burst_alerts(batch, stored, alerts.read(upto=version - 1).drop("version"), threshold)
+    def build(versions: list[int], version: int) -> DataFrame | None:
+        if not versions:
+            return None
+        stored = silver.read(upto=versions[-1]).where(F.col("version") > F.lit(left_out))
+        return burst_alerts(silver.read_versions(versions), stored, alerts.read(upto=version - 1).drop("version"), threshold)
 
-    handle = _versioned_sink(spark, site, stream, alerts, build, _no_position)
+    handle = _of_versions(_versioned_sink(spark, site, stream, alerts, build, _no_position))
     return _start(source.writeStream.foreachBatch(handle), trigger, stream, site.checkpoint(stream))
 
 

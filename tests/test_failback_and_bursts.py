@@ -11,6 +11,7 @@ from ledgerline.recovery import backup, compare
 from ledgerline.schemas import LANDING_FIELDS
 from ledgerline.sources.landing_csv import read_landing_files, remember_columns
 from ledgerline.streaming import catalog, layers
+from ledgerline.streaming.bursts import burst_alerts
 from tests.test_streaming import _bronze_rows, _live, _site
 
 # Made up for the test: six landing files in the order they arrive, the fourth under an early name.
@@ -116,6 +117,19 @@ def test_burst_alerts_leave_no_state_and_skip_copied_rows_after_a_restart(spark,
     assert not pathlib.Path(site.checkpoint(site.stream_name("bursts")), "state").exists()
 
 
+def test_a_batch_of_bursts_is_read_once_for_its_times(spark, monkeypatch):
+    start = dt.datetime(2024, 1, 1)
+    rows = [("a", str(m), start + dt.timedelta(minutes=m)) for m in (0, 10, 10, 20)] + [("a", "x", None), (None, "0", start), (None, "5", start)]
+    batch = spark.createDataFrame(rows, "customer_id string, id string, event_time timestamp")
+    reads, kind = [], type(batch)
+    agg = kind.agg
+    monkeypatch.setattr(kind, "agg", lambda df, *columns: reads.append(columns) or agg(df, *columns))
+    found = burst_alerts(batch, batch, batch.where("id = '20'"), 1)
+    assert len(reads) == 1 and [r.id for r in found.collect()] == ["10"]
+    untimed = batch.where("event_time IS NULL")
+    assert burst_alerts(untimed, batch, batch, 0).isEmpty()
+
+
 def test_resent_transactions_count_once(spark, scratch):
     site = _site(scratch)
     site.declare_tables(spark)
